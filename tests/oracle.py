@@ -47,6 +47,8 @@ def _norm(v, digits: int):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, dt.date):
         return pd.Timestamp(v).isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(), digits)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
