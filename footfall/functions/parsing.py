@@ -26,9 +26,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters trimmed from both ends of feed text before typing it.
+WHITE_SPACE = " \t\n\r\f"
+
+# Datetime pattern for validated ISO text, once an offset ('Z' when absent)
+# is appended: optional time with T or space, optional seconds and fraction.
+ISO_FORMAT = "yyyy-MM-dd[['T'][' ']HH:mm[:ss[.SSSSSSSSS]]]XXX"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_count(c) -> Column:
@@ -36,25 +44,23 @@ def parse_count(c) -> Column:
     fraction that is truncated toward zero ('12.7' is 12, '.5' is 0). Anything
     else, or a value outside the 32-bit range, is NULL."""
     t = strip_ws(c)
-    whole = F.regexp_replace(t, r"\.\d*$", "")
-    whole = F.when(whole.rlike(r"\d"), whole).otherwise(F.lit("0"))
+    whole = F.substring_index(t, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(t.rlike(COUNT_PATTERN), whole.try_cast("int"))
 
 
 def parse_timestamp(c) -> Column:
     """Text to a timestamp: an ISO date or date-time with optional fraction and
     zone offset. Text without an offset is read as UTC, text with one is
-    converted to UTC; anything else (including impossible dates) is NULL."""
+    converted to UTC; anything else (including impossible dates) is NULL.
+
+    One regular expression validates the shape; parsing then uses an explicit
+    pattern with an offset, so the result never depends on the session zone.
+    """
     t = strip_ws(c)
-    date = F.regexp_extract(t, TIMESTAMP_PATTERN, 1)
-    hm = F.regexp_extract(t, TIMESTAMP_PATTERN, 2)
-    sec = F.regexp_extract(t, TIMESTAMP_PATTERN, 3)
-    zone = F.regexp_extract(t, TIMESTAMP_PATTERN, 4)
-    norm = F.concat(date, F.lit("T"),
-                    F.when(hm == "", F.lit("00:00")).otherwise(hm),
-                    F.when(sec == "", F.lit(":00")).otherwise(sec),
-                    F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(t.rlike(TIMESTAMP_PATTERN), norm.try_cast("timestamp"))
+    has_offset = t.endswith("Z") | ((F.length(t) > 16) & F.substring(t, -6, 1).isin("+", "-"))
+    zoned = F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(zoned, F.lit(ISO_FORMAT)))
 
 
 def parse_coordinate(c) -> Column:
