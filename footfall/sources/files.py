@@ -10,9 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Tables large enough that their per-row typing dominates a job.
+FACT_TABLES = frozenset({"footfall_readings", "feed_payloads"})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table stored as ``{data_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One input table stored as ``{data_dir}/{name}.parquet``.
+
+    A fact table whose files yield fewer scan splits than the cluster has task
+    slots (one large row group, say) is spread evenly over the slots, so the
+    CPU-heavy typing that follows runs in parallel. Inputs with many files
+    already have enough splits and are read as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if name in FACT_TABLES:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def write_parquet(df: DataFrame | None, path: str) -> None:
