@@ -76,3 +76,33 @@ def distinct_periods(readings: DataFrame, kinds: Sequence[str] = ("day", "month"
 def period_slice(report: DataFrame, period: str, value: str, columns: Sequence[str]) -> DataFrame:
     """The rows of a report for one chosen period label, projected for a chart."""
     return report.where(F.col(period) == F.lit(value)).select(*columns)
+
+
+# The same report as a Spark SQL statement over a registered staging view,
+# for users who query staging with SQL. Catalyst plans it exactly like the
+# DataFrame version (partial/final aggregate, then a WindowGroupLimit).
+TOP_LOCATIONS_STATEMENT = """
+WITH site_totals AS (
+  SELECT {period}, sensor_id, sensor_name, latitude, longitude,
+         CAST(sum(hourly_counts) AS BIGINT) AS total_count
+  FROM {view}
+  GROUP BY {period}, sensor_id, sensor_name, latitude, longitude),
+ordered AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY {period}
+           ORDER BY total_count DESC NULLS LAST, sensor_id ASC NULLS LAST, sensor_name ASC NULLS LAST,
+                    latitude ASC NULLS LAST, longitude ASC NULLS LAST) AS place
+  FROM site_totals)
+SELECT {period}, sensor_id, sensor_name AS location, latitude, longitude, total_count
+FROM ordered
+WHERE place <= {k}"""
+
+
+def top_locations_sql(staging: DataFrame, period: str, k: int = REPORT_SIZE,
+                      view: str = "staging") -> DataFrame:
+    """Register staging as a temporary view and rank it with Spark SQL."""
+    for name in (period, view):
+        if not name.isidentifier():
+            raise ValueError(f"not a plain column or view name: {name!r}")
+    staging.createOrReplaceTempView(view)
+    return staging.sparkSession.sql(TOP_LOCATIONS_STATEMENT.format(period=period, view=view, k=int(k)))

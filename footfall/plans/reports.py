@@ -16,7 +16,7 @@ from footfall.operators.cleaning import stage, type_counts, type_sensors, enrich
 from footfall.operators.current import current_readings
 from footfall.operators.ranking import (distinct_periods as period_labels, period_slice,
                                         period_totals, rank_within_period as rank_totals,
-                                        top_locations)
+                                        top_locations, top_locations_sql)
 from footfall.plans import sql_fragments as sql
 from footfall.plans.etl import read_reports, run_etl, write_staging
 from footfall.session import job_folder
@@ -53,6 +53,16 @@ def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGE_READINGS_SQL = f"{sql.WITH_STAGING}\nSELECT * FROM staging"
 
 
+def enrich_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings left-joined to the typed catalogue, without writing."""
+    return staging_of(spark, data_dir)
+
+
+def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day top-ten report computed with Spark SQL over a staging view."""
+    return top_locations_sql(staging_of(spark, data_dir), "day")
+
+
 def observation_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a non-null sensor_id in each raw input."""
     readings, sensors = load_inputs(spark, data_dir)
@@ -143,7 +153,10 @@ def top_locations_current_by_day(spark: SparkSession, data_dir: str) -> DataFram
 TOP_LOCATIONS_CURRENT_BY_DAY_SQL = f"""WITH current_raw AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY reading_id
-           ORDER BY batch_id DESC, landed_at DESC, hourly_counts DESC NULLS LAST) AS rn
+           ORDER BY batch_id DESC, landed_at DESC, hourly_counts DESC NULLS LAST,
+                    date_time DESC NULLS LAST, year DESC NULLS LAST, month DESC NULLS LAST,
+                    mdate DESC NULLS LAST, day DESC NULLS LAST, time DESC NULLS LAST,
+                    sensor_id DESC NULLS LAST, sensor_name DESC NULLS LAST) AS rn
     FROM footfall_readings) WHERE rn = 1),
 {sql.TYPED_READINGS_CTE.replace('FROM footfall_readings', 'FROM current_raw')},
 {sql.TYPED_SENSORS_CTE},

@@ -9,6 +9,8 @@ from oracle import assert_same, duck
 JOBS = {
     "stage_readings": (reports.stage_readings, reports.STAGE_READINGS_SQL),
     "observation_count": (reports.observation_count, reports.OBSERVATION_COUNT_SQL),
+    "enrich_counts": (reports.enrich_counts, reports.STAGE_READINGS_SQL),
+    "sql_view": (reports.sql_view, reports.TOP_LOCATIONS_BY_DAY_SQL),
     "totals_by_day": (reports.totals_by_day, reports.TOTALS_BY_DAY_SQL),
     "totals_by_month": (reports.totals_by_month, reports.TOTALS_BY_MONTH_SQL),
     "rank_within_period": (reports.rank_within_period, reports.RANK_WITHIN_PERIOD_SQL),
