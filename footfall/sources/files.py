@@ -24,8 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if name in FACT_TABLES:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        try:
+            slots = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+            return df
+        if splits < slots:
             df = df.repartition(slots)
     return df
 
