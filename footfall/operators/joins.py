@@ -1,0 +1,22 @@
+"""Join helpers for small sides whose size must be proven before broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.session import work_root
+
+# Largest side, in rows, that is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a side that is expected to be small (one row per fetch,
+    per partition, ...) once, with a reliable checkpoint in the shared work
+    folder, and mark it for broadcast only if its row count is within
+    ``max_rows``. A larger side is returned as is, to be joined by shuffle
+    (where adaptive execution splits skewed partitions)."""
+    work_root(small.sparkSession)  # makes sure a checkpoint folder is set
+    materialised = small.checkpoint(eager=True)
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
