@@ -41,7 +41,7 @@ def work_root(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
     without one gets a fresh folder of its own, which is then also registered
-    as the checkpoint folder so lineage cuts land beside the outputs.
+    as the context's checkpoint folder so lineage cuts land beside the outputs.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -51,7 +51,6 @@ def work_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for footfall outputs")
     root = tempfile.mkdtemp(prefix="footfall-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
