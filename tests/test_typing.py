@@ -38,10 +38,6 @@ COORDINATE_CASES = [
 ]
 
 
-def _utc(spark):
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_parse_count(spark, ansi):
     spark.conf.set("spark.sql.ansi.enabled", ansi)
@@ -53,7 +49,7 @@ def test_parse_count(spark, ansi):
         spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
-@pytest.mark.parametrize("zone", ["UTC", "Australia/Melbourne"])
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
 def test_parse_timestamp_is_independent_of_session_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
