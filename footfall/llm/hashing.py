@@ -77,7 +77,7 @@ def word_hashes(buffer: np.ndarray, spaces: np.ndarray) -> tuple[np.ndarray, np.
 
 def runs(lengths, limit: int):
     """Split consecutive items into ``(first, end)`` runs of about ``limit`` in total."""
-    first, total = 0, 0
+    first, total, lengths = 0, 0, list(lengths)
     for i, n in enumerate(lengths):
         if total and total + n > limit:
             yield first, i

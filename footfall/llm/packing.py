@@ -10,51 +10,99 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.hashing import runs
 from footfall.llm.storage import stored
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-_CACHE_WORDS = 400_000
+_CACHE_WORDS = 600_000
+_TAILS = ".,;:!?*%&$#|)\""  # punctuation that often follows a word
 
 
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    Right for tokenizers that drop white space and never merge across it.
+    Right for byte-pair tokenizers that lower-case words, mark their ends, drop
+    white space and split letters from other characters. Words of letters with
+    punctuation behind them share the ids of the bare lower-case word.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > _CACHE_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        self.tokenizer = Tokenizer.from_file(path)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for piece, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.ends[i] = piece.endswith("</w>")
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _encode_each(self, words: list[str]) -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {w: np.array(f.ids, "<u4").tobytes() for w, f in zip(words, found)}
+
+    def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        """Encode many words of letters in one go; each has one piece that marks its end."""
+        out = {}
+        for at in range(0, len(words), 10_000):
+            part = words[at:at + 10_000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]
+            raw = ids.tobytes()
+            out.update({w: raw[a:b] for w, a, b in zip(part, cuts, cuts[1:])} if len(cuts) == len(part) + 1
+                       else self._encode_each(part))
+        return out
+
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        plain, others = {}, []
+        for word in words:
+            core = word.rstrip(_TAILS)
+            low = core.lower()
+            if low.isalpha() and "\u03a3" not in core:  # capital sigma has two lower-case forms
+                plain[word] = low, word[len(core):]
+            else:
+                others.append(word)
+        parts = {p for pair in plain.values() for p in pair if p and p not in self.parts}
+        letters = [p for p in parts if p.isalpha()]
+        fresh = self._encode_letters(letters) | self._encode_each([p for p in parts if not p.isalpha()])
+        if len(self.parts) < _CACHE_WORDS:
+            self.parts |= fresh
+        known = self.parts
+        get = lambda p: (known.get(p) or fresh[p]) if p else b""
+        return {w: get(low) + get(tail) for w, (low, tail) in plain.items()} | self._encode_each(others)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [t.split() for t in texts]
+        known = self.words
+        new = self._encode_new(list({w for words in split for w in words if w not in known}))
+        if len(known) < _CACHE_WORDS:
+            known |= new
+            return [b"".join([known[w] for w in words]) for words in split]
+        return [b"".join([known.get(w) or new[w] for w in words]) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, so that later tasks know the frequent words."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(path)
 
 
 def _cut(path: str, capacity: int, end_id: int):
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = WordEncoder(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
+            rows, texts = [], [t or "" for t in batch["text"].to_pylist()]
+            encoded = (ids for a, b in runs(map(len, texts), 1 << 22) for ids in encoder.encode(texts[a:b]))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
