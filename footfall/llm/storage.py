@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from footfall.session import work_root
 
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under a new folder of the shared work root and read it back.
 
     This cuts the lineage: a lost executor costs its running tasks, not the
-    steps before the table.
+    steps before the table. The write's shuffle files are of no use afterwards;
+    Spark removes them once the driver's garbage collection finds them unused,
+    so a collection is started here instead of letting them pile up.
     """
-    path = f"{work_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

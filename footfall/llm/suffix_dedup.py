@@ -75,12 +75,35 @@ class _Block:
         return at, window_hashes(self.buffer, self.length)[at]
 
 
-def _blobs(keys: np.ndarray, buckets: int, block: int) -> dict[str, list]:
-    """Sorted keys cut into their buckets."""
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, byte by byte from the lowest, without the bytes that are always zero."""
+    gaps = np.diff(keys, prepend=keys.dtype.type(0))
+    planes = np.ascontiguousarray(gaps.view(np.uint8).reshape(len(gaps), -1).T)
+    used = max(1, (int(gaps[1:].max(initial=0)).bit_length() + 7) // 8)
+    return bytes([used]) + keys[:1].tobytes() + planes[:used, 1:].tobytes()
+
+
+def _unpacked(data: bytes, kind=np.uint64) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    count = (len(data) - 1 - size) // data[0]
+    planes = np.zeros((size, count + 1), np.uint8)
+    planes[:data[0], 1:] = np.frombuffer(data, np.uint8, offset=1 + size).reshape(data[0], count)
+    gaps = np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+    gaps[0] = np.frombuffer(data, kind, 1, 1)[0]
+    return np.cumsum(gaps, dtype=kind)
+
+
+def _blobs(keys: np.ndarray, buckets: int, block: int, short: bool = False) -> dict[str, list]:
+    """Sorted keys cut into their buckets.
+
+    ``short`` keeps half of each key, its lower 32 bits, in order; with the
+    bucket that tells cover suffixes apart well enough.
+    """
+    pack = (lambda k: _packed(np.sort(k.astype(np.uint32)))) if short else _packed
     cuts = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
     used = np.flatnonzero(np.diff(cuts))
     return {"bucket": used.tolist(), "block": [block] * len(used),
-            "keys": [keys[cuts[k]:cuts[k + 1]].tobytes() for k in used]}
+            "keys": [pack(keys[cuts[k]:cuts[k + 1]]) for k in used]}
 
 
 _KEYS = "bucket bigint, block bigint, keys binary"
@@ -98,19 +121,13 @@ def _cover_keys(length: int, buckets: int):
                     keys = np.sort(_Block(texts[low + a:low + b], length).keys)
                     third = np.zeros(len(keys), bool)
                     third[2:] = keys[2:] == keys[:-2]
-                    yield pa.RecordBatch.from_pydict(_short(_blobs(keys[~third], buckets, int(blocks[low]))), _KEY_SCHEMA)
+                    yield pa.RecordBatch.from_pydict(_blobs(keys[~third], buckets, int(blocks[low]), short=True), _KEY_SCHEMA)
     return run
 
 
-def _short(blobs: dict[str, list]) -> dict[str, list]:
-    """Keep the lower half of each key; with the bucket it tells cover suffixes apart well enough."""
-    blobs["keys"] = [np.frombuffer(k, np.uint64).astype(np.uint32).tobytes() for k in blobs["keys"]]
-    return blobs
-
-
 def _repeated(table: pa.Table) -> pa.Table:
     """For each block, its keys of this bucket that occur twice or more anywhere."""
-    parts = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
+    parts = [_unpacked(k, np.uint32) for k in table["keys"].to_pylist()]
     keys = np.sort(np.concatenate(parts))
     again = np.unique(keys[1:][keys[1:] == keys[:-1]])
     blocks, found = table["block"].to_pylist(), {}
@@ -121,14 +138,14 @@ def _repeated(table: pa.Table) -> pa.Table:
             found.setdefault(block, []).append(part)
     found = {b: np.unique(np.concatenate(p)) for b, p in found.items()}
     bucket = table["bucket"][0].as_py()
-    return pa.table({"bucket": [bucket] * len(found), "block": list(found), "keys": [p.tobytes() for p in found.values()]},
+    return pa.table({"bucket": [bucket] * len(found), "block": list(found), "keys": [_packed(p) if len(p) else b"" for p in found.values()]},
                     _KEY_SCHEMA)
 
 
 def _seen_earlier(table: pa.Table) -> pa.Table:
     """Sort a bucket's suffixes; for each block, one bit per key: does an earlier block hold it?"""
     table = table.sort_by("block")
-    parts = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+    parts = [_unpacked(k) for k in table["keys"].to_pylist()]
     keys = np.concatenate(parts)
     order = np.argsort(keys, kind="stable")
     earlier = np.zeros(len(keys), bool)
@@ -143,7 +160,7 @@ def _in_order(texts: pa.Table) -> pa.Table:
 
 
 def _repeated_keys(verdicts: pa.Table) -> np.ndarray:
-    keys = [np.frombuffer(k, np.uint32) for k in verdicts["keys"].to_pylist()]
+    keys = [_unpacked(k, np.uint32) for k in verdicts["keys"].to_pylist() if k]
     return np.concatenate([np.empty(0, np.uint32), *keys])
 
 
