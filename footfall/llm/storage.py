@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 
 from footfall.session import work_root
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under a new folder of the shared work root and read it back.
 
     This cuts the lineage: a lost executor costs its running tasks, not the
-    steps before the table. The write's shuffle files are of no use afterwards;
-    Spark removes them once the driver's garbage collection finds them unused,
-    so a collection is started here instead of letting them pile up.
+    steps before the table. The write's shuffle files are of no use afterwards
+    and are removed when it ends.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    spark.sparkContext._jvm.System.gc()
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before) if before is not None else spark.conf.unset(_CLEANUP)
     return spark.read.schema(df.schema).parquet(path)
 
 

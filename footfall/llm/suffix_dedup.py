@@ -21,11 +21,12 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from footfall.llm.hashing import runs, window_hashes
 from footfall.llm.storage import stored
 
-PERIOD = 31
-#: A perfect difference set: every distance modulo 31 occurs between two of these positions.
-COVER = (1, 5, 11, 24, 25, 27)
+PERIOD = 21
+#: A perfect difference set: every distance modulo 21 occurs between two of these positions.
+COVER = (0, 1, 4, 14, 16)
 BLOCK_BYTES = 4 << 20
 BUCKET_KEYS = 2 << 20
+TURNS = 2  # the suffix buckets are shuffled in this many turns, which bounds the disk they need
 
 _FILTER = 1 << 23  # positions of the table that recalls repeated cover suffixes within a block
 
@@ -164,11 +165,13 @@ def _repeated_keys(verdicts: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint32), *keys])
 
 
-def _suffix_keys(length: int, buckets: int):
+def _suffix_keys(length: int, buckets: int, turn: int):
+    """Keys of the suffixes that are still open, for the buckets of one turn."""
     def run(texts: pa.Table, verdicts: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return _KEY_SCHEMA.empty_table()
         _, keys = _Block(_in_order(texts)["text"].to_pylist(), length).candidates(_repeated_keys(verdicts))
+        keys = keys[_bucket(keys, buckets) % TURNS == turn]
         return pa.table(_blobs(np.unique(keys), buckets, texts["__block"][0].as_py()), _KEY_SCHEMA)
     return run
 
@@ -218,7 +221,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ``__n_removed`` and ``__n_spans`` to the rows. Strings are judged on the
     input, never match across documents, and may overlap. A null text is empty.
     Rows that share an id do not remove anything from each other, and a null id
-    counts as larger than all others. ``length`` must be at least 40.
+    counts as larger than all others. ``length`` must be at least 30.
     """
     if length < PERIOD + 9:
         raise ValueError(f"length must be at least {PERIOD + 9}")
@@ -234,11 +237,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                       .groupBy("bucket").applyInArrow(_repeated, _KEYS), "cover-ranks")
     texts = blocks.select("text", "__id", "__block")
     buckets = max(1, total // 4 // BUCKET_KEYS)
-    earlier = stored(texts.groupBy("__block").cogroup(repeated.groupBy("block"))
-                     .applyInArrow(_suffix_keys(length, buckets), _KEYS)
-                     .groupBy("bucket").applyInArrow(_seen_earlier, _KEYS), "suffix-ranks")
-    verdicts = (repeated.withColumn("kind", F.lit(0)).unionByName(earlier.withColumn("kind", F.lit(1)))
-                .withColumn("buckets", F.lit(buckets)))
+    verdicts = repeated.withColumn("kind", F.lit(0))
+    for turn in range(TURNS):
+        earlier = stored(texts.groupBy("__block").cogroup(repeated.groupBy("block"))
+                         .applyInArrow(_suffix_keys(length, buckets, turn), _KEYS)
+                         .groupBy("bucket").applyInArrow(_seen_earlier, _KEYS), "suffix-ranks")
+        verdicts = verdicts.unionByName(earlier.withColumn("kind", F.lit(1)))
+    verdicts = verdicts.withColumn("buckets", F.lit(buckets))
     schema = StructType([*docs.schema.fields, StructField("__kept", BinaryType()),
                          *[StructField(c, LongType()) for c in ("__n_bytes", "__n_removed", "__n_spans")]])
     from pyspark.sql.pandas.types import to_arrow_schema
