@@ -196,15 +196,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                     .withColumn("row", F.monotonically_increasing_id()), "pieces")
     waiting = pieces.filter(F.col("length") < capacity).select("doc_id", "piece", "length", "row")
     full = pieces.filter(F.col("length") == capacity).select("row", F.col("row").alias("sequence"), F.lit(0).cast("bigint").alias("offset"))
-    settled, count, before = [full], waiting.count(), None
+    settled, count, groups = [full], waiting.count(), None
     while count:
-        groups = -(-count // partition_rows)
-        last = groups == 1 or count == before
+        # Each exchange happens among fewer partitions, none far above the usual size.
+        fewer = max(1, groups // 2) if groups else count
+        groups = min(-(-count // partition_rows), fewer)
+        last = groups == 1 or count > 4 * partition_rows * groups
         packed = stored(waiting.groupBy(F.pmod(F.xxhash64("row", F.lit(len(settled))), F.lit(groups)).alias("part"))
                         .applyInArrow(_pack(capacity, last), _PLACED), "packed")
         settled.append(packed.filter("not open").select("row", "sequence", "offset"))
         waiting = packed.filter("open").select("doc_id", "piece", "length", "row")
-        before, count = count, waiting.count()
+        count = waiting.count()
     placed = settled[0]
     for more in settled[1:]:
         placed = placed.unionByName(more)
