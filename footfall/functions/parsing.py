@@ -57,7 +57,8 @@ def parse_timestamp(c) -> Column:
     One regular expression validates the shape; parsing then uses an explicit
     pattern with an offset, so the result never depends on the session zone.
     """
-    t = strip_ws(c)
+    # Times hold microseconds; the parser reads nine digits of a fraction at most.
+    t = F.regexp_replace(strip_ws(c), r"(\.\d{9})\d+", "$1")
     has_offset = t.endswith("Z") | ((F.length(t) > 16) & F.substring(t, -6, 1).isin("+", "-"))
     zoned = F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(zoned, F.lit(ISO_FORMAT)))

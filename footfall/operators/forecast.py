@@ -15,7 +15,7 @@ Features per (sensor, hour):
 The model predicts ``alpha * lag_1w + (1 - alpha) * shape * level`` when last
 week's value exists and ``shape * level`` otherwise. ``alpha`` is learned per
 sensor (with a network-wide fallback) by minimising the absolute error over
-the last year of training hours: one aggregation pass scores every candidate
+all training hours, recent ones weighing more: one aggregation pass scores every candidate
 weight. The fitted model is two small tables (weights and weekly profile).
 
 All features are joins and windows over per-sensor hourly series: hash-
@@ -100,32 +100,39 @@ def _hour_index(ts: dt.datetime) -> int:
     return int(ts.replace(tzinfo=dt.timezone.utc).timestamp() // 3600)
 
 
-def fit_forecaster(feature_rows: DataFrame, cutoff: dt.datetime, fit_days: int = 365,
-                   min_sensor_hours: int = 500) -> DataFrame:
-    """Learn the blend weights from the ``fit_days`` before ``cutoff`` (only
-    hours before the cutoff are read; the most recent year is used because
-    traffic regimes drift). A sensor gets its own weight when it has at least
-    ``min_sensor_hours`` fitting hours. Returns (sensor_id, alpha); the row
-    with NULL sensor_id holds the network-wide weight."""
+def fit_forecaster(feature_rows: DataFrame, cutoff: dt.datetime, half_life_days: int = 120,
+                   network_hours: float = 200.0) -> DataFrame:
+    """Learn the blend weights from all hours before ``cutoff``.
+
+    Traffic drifts, so an hour counts half as much as one ``half_life_days``
+    later. Each sensor's errors are joined by the network's mean errors, worth
+    ``network_hours`` recent hours, so sensors with little history lean on the
+    network. Returns (sensor_id, alpha); the row with NULL sensor_id holds the
+    network-wide weight."""
     end_h = _hour_index(cutoff)
-    train = (feature_rows.where((F.col("h") < end_h) & (F.col("h") >= end_h - 24 * fit_days))
-             .withColumn("seasonal", _seasonal(feature_rows)))
-    errors = [F.sum(F.abs(F.col("value") - _blend(F.lit(a)))).alias(f"e{i}") for i, a in enumerate(ALPHAS)]
-    per_sensor = train.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("hours"), *errors)
-    overall = per_sensor.agg(*[F.sum(f"e{i}").alias(f"e{i}") for i in range(len(ALPHAS))]).select(
-        F.lit(None).cast("string").alias("sensor_id"), *[f"e{i}" for i in range(len(ALPHAS))])
+    train = (feature_rows.where(F.col("h") < end_h).withColumn("seasonal", _seasonal(feature_rows))
+             .withColumn("weight", F.pow(F.lit(0.5), (end_h - F.col("h")) / (24.0 * half_life_days))))
+    names = [f"e{i}" for i in range(len(ALPHAS))]
+    errors = [F.sum(F.col("weight") * F.abs(F.col("value") - _blend(F.lit(a)))).alias(n)
+              for n, a in zip(names, ALPHAS)]
+    per_sensor = train.groupBy("sensor_id").agg(F.sum("weight").alias("hours"), *errors)
+    totals = per_sensor.agg(F.sum("hours").alias("hours"), *[F.sum(n).alias(n) for n in names])
+    overall = totals.select(F.lit(None).cast("string").alias("sensor_id"), *names)
+    network = totals.first()
     best = F.array_min(F.array(*[F.struct(F.col(f"e{i}").alias("err"), F.lit(a).alias("alpha"))
                                  for i, a in enumerate(ALPHAS)]))
-    own = per_sensor.where(F.col("hours") >= min_sensor_hours).drop("hours")
+    own = per_sensor.select("sensor_id", *[
+        (F.col(n) + network_hours * (network[n] or 0.0) / (network["hours"] or 1.0)).alias(n) for n in names])
     return own.unionByName(overall).select("sensor_id", best["alpha"].alias("alpha"))
 
 
-def predict(weights: DataFrame, feature_rows: DataFrame, start: dt.datetime) -> DataFrame:
-    """Forecasts (never negative) for every hour from ``start`` with an
-    observed value; sensors without a learned weight use the network one."""
+def predict(weights: DataFrame, feature_rows: DataFrame, start: dt.datetime,
+            end: dt.datetime = dt.datetime.max) -> DataFrame:
+    """Forecasts (never negative) for every hour from ``start`` and before
+    ``end`` with an observed value; sensors without a learned weight use the network one."""
     fallback = weights.where(F.col("sensor_id").isNull()).first()
     default_alpha = 1.0 if fallback is None or fallback["alpha"] is None else float(fallback["alpha"])
-    rows = (feature_rows.where(F.col("h") >= _hour_index(start))
+    rows = (feature_rows.where((F.col("h") >= _hour_index(start)) & (F.col("h") < _hour_index(end)))
             .withColumn("seasonal", _seasonal(feature_rows))
             .join(weights.where(F.col("sensor_id").isNotNull()), "sensor_id", "left"))
     alpha = F.coalesce(F.col("alpha"), F.lit(default_alpha))
@@ -148,14 +155,20 @@ def anomaly_flags(series: DataFrame, z_threshold: float = 6.0, min_history: int
     median absolute deviation (approximate quantile sketches, merged on the
     map side). An hour is flagged when its robust z-score
     |value - median| / (1.4826 x MAD) exceeds ``z_threshold``, or when a
-    sensor that normally counts people at that hour reports zero. Slots with
-    fewer than ``min_history`` observations are not judged.
+    sensor that normally counts people at that hour reports zero. A slot with
+    fewer than ``min_history`` observations is judged by the sensor's pattern at
+    that hour of any day, and failing that by all hours of the sensor.
     """
     cal = _calendar(series)
-    med = cal.groupBy("sensor_id", "weekday", "hour").agg(
+    slots = F.array(F.struct("weekday", "hour"), F.struct(F.lit(-1.0).alias("weekday"), "hour"),
+                    F.struct(F.lit(-1.0).alias("weekday"), F.lit(-1.0).alias("hour")))
+    levels = cal.select(
+        "sensor_id", "hour_start", "value", F.posexplode(slots).alias("width", "slot")).select(
+        "sensor_id", "hour_start", "value", "width", "slot.weekday", "slot.hour")
+    med = levels.groupBy("sensor_id", "weekday", "hour").agg(
         F.percentile_approx("value", 0.5, 1000).alias("median"),
         F.count(F.lit(1)).alias("history"))
-    dev = (cal.join(med, ["sensor_id", "weekday", "hour"])
+    dev = (levels.join(med, ["sensor_id", "weekday", "hour"])
            .withColumn("abs_dev", F.abs(F.col("value") - F.col("median"))))
     mad = dev.groupBy("sensor_id", "weekday", "hour").agg(
         F.percentile_approx("abs_dev", 0.5, 1000).alias("mad"))
@@ -165,7 +178,9 @@ def anomaly_flags(series: DataFrame, z_threshold: float = 6.0, min_history: int
     kind = (F.when((F.col("value") == 0) & (F.col("median") >= 10), F.lit("unexpected_zero"))
             .when(F.col("score") > z_threshold,
                   F.when(F.col("value") > F.col("median"), F.lit("spike")).otherwise(F.lit("drop"))))
-    return (scored.where(F.col("history") >= min_history).withColumn("kind", kind)
-            .where(F.col("kind").isNotNull())
+    enough = (F.col("history") >= min_history) | (F.col("width") == 2)
+    facts = F.struct("width", "value", "median", "score", kind.alias("kind"))
+    judged = scored.where(enough).groupBy("sensor_id", "hour_start").agg(F.min(facts).alias("f"))
+    return (judged.select("sensor_id", "hour_start", "f.*").where(F.col("kind").isNotNull())
             .select("sensor_id", "hour_start", "value", F.col("median").cast("double").alias("expected"),
                     "score", "kind"))

@@ -61,5 +61,7 @@ def job_folder(spark: SparkSession, job: str, data_dir: str | None = None) -> st
     Outputs of the same job over the same input folder share a location, so a
     rerun replaces them exactly as a scheduled production rerun would.
     """
-    key = "default" if data_dir is None else uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:12]
+    if data_dir is not None and "://" not in data_dir:
+        data_dir = os.path.abspath(data_dir)
+    key = "default" if data_dir is None else uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex[:12]
     return f"{work_root(spark)}/{job}/{key}"

@@ -55,12 +55,14 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                     mode: str = "overwrite") -> None:
+                     mode: str = "overwrite", keep_other_partitions: bool = True) -> None:
     """Write line-delimited JSON (splittable). With partition columns the write
-    replaces only the partitions present in ``df`` (dynamic overwrite)."""
+    replaces only the partitions present in ``df`` (dynamic overwrite), or the
+    whole dataset without ``keep_other_partitions``."""
     writer = df.write.mode(mode).option("ignoreNullFields", "true")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     writer.json(path)
 
 

@@ -15,10 +15,9 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from footfall.session import local_session
 
-    session = local_session("*", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-tests-"))
-    yield session
+    # A fresh folder per run, so that no test passes on what an earlier run stored.
+    yield local_session("*", shuffle_partitions=8, app_name="footfall-tests",
+                        extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="footfall-tests-")})
 
 
 @pytest.fixture(scope="session")
