@@ -11,6 +11,7 @@ either way.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-_CACHE_WORDS = 300_000
+_CACHE_WORDS = 600_000
 _LONGEST = 4_096  # longer runs without a space are searched in parts, which bounds memory
 
 
@@ -78,18 +79,24 @@ class PieceModel:
         """Token ids of each text, with a mark before its first word as the model expects."""
         split = [[w[at:at + _LONGEST] for w in _WORDS.findall(MARK + t.replace(" ", MARK)) for at in range(0, len(w), _LONGEST)]
                  if t else [] for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        if len(self.known) + len(new) > _CACHE_WORDS:
-            self.known = {}
-            new = {w for words in split for w in words}
-        self.known.update(self.search(list(new)))
-        return [[i for w in words for i in self.known[w]] for words in split]
+        known = self.known
+        new = self.search(list({w for words in split for w in words if w not in known}))
+        if len(known) < _CACHE_WORDS:
+            known |= new
+            new = known
+        return [[i for w in words for i in (known.get(w) or new[w])] for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded; the mark before its first word is dropped."""
         return b"".join([self.surface[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _model(path: str) -> PieceModel:
+    """One model per worker process, so that later tasks know the frequent words."""
+    return PieceModel(path)
+
+
 def with_pieces(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id, ids, n_tokens`` and whether decoding gives the text back (``restored``).
 
@@ -98,7 +105,7 @@ def with_pieces(docs: DataFrame, model: str) -> DataFrame:
     therefore not restored. ``model`` is a file that every worker can read.
     """
     def run(batches):
-        pieces = PieceModel(model)
+        pieces = _model(model)
         for batch in batches:
             texts = [t.as_py() or "" for t in batch["text"]]
             sizes = [0, *accumulate(len(t) for t in texts)]
