@@ -196,3 +196,34 @@ def stuck_sensor_runs(readings: DataFrame, min_hours: int = 4) -> DataFrame:
         F.count(F.lit(1)).alias("hours"))
     return (runs.where(F.col("hours") >= min_hours)
             .select("sensor_id", "start_hour", "end_hour", "hours", "value"))
+
+
+def outage_adjusted_totals(readings: DataFrame) -> DataFrame:
+    """Monthly totals per sensor, with the missing hours between its first and
+    last value estimated from its usual pattern.
+
+    A missing hour counts as the sensor's mean at that UTC weekday and hour of
+    day, else at that hour of day, else over all its values. The hours of a span
+    are bounded by the calendar, whatever the number of readings.
+    """
+    def slots(df: DataFrame) -> DataFrame:  # epoch hour 0 is a Thursday
+        return df.withColumns({"hour": F.pmod("h", F.lit(24)),
+                               "weekday": F.pmod(F.floor(F.col("h") / 24) + 3, F.lit(7))})
+
+    hour = F.floor(F.unix_micros("hour_start") / F.lit(_HOUR_US))
+    values = hourly_values(readings).select("sensor_id", hour.alias("h"), "value")
+    sums = slots(values).groupBy("sensor_id", "hour", "weekday").agg(F.sum("value").alias("s"), F.count("value").alias("n"))
+    at_hour = sums.groupBy("sensor_id", "hour").agg((F.sum("s") / F.sum("n")).alias("hour_mean"))
+    overall = sums.groupBy("sensor_id").agg((F.sum("s") / F.sum("n")).alias("sensor_mean"))
+    spans = values.groupBy("sensor_id").agg(F.explode(F.sequence(F.min("h"), F.max("h"))).alias("h"))
+    hours = (slots(spans.join(values, ["sensor_id", "h"], "left"))
+             .join(sums.select("sensor_id", "hour", "weekday", (F.col("s") / F.col("n")).alias("slot_mean")),
+                   ["sensor_id", "hour", "weekday"], "left")
+             .join(at_hour, ["sensor_id", "hour"], "left").join(overall, "sensor_id"))
+    estimate = F.when(F.col("value").isNull(), F.coalesce("slot_mean", "hour_mean", "sensor_mean"))
+    day = F.date_from_unix_date(F.floor(F.col("h") / 24).cast("int"))
+    totals = hours.groupBy("sensor_id", F.trunc(day, "MM").alias("month_start")).agg(
+        F.count("value").alias("observed_hours"), F.count(estimate).alias("missing_hours"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("observed_total"),
+        F.coalesce(F.sum(estimate), F.lit(0.0)).alias("estimated"))
+    return totals.withColumn("adjusted_total", F.col("observed_total") + F.col("estimated")).drop("estimated")

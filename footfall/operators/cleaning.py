@@ -1,9 +1,9 @@
 """Typing of the raw feeds and their enrichment join.
 
 Readings are the fact table (billions of rows at network scale); the
-catalogue is a small dimension. Enrichment broadcasts the catalogue only after
-checking its size, and otherwise falls back to a salted shuffle join so that a
-hot sensor id cannot pile its rows into one task.
+catalogue is a small dimension. Enrichment leaves the join method to Spark,
+which broadcasts a catalogue within its size threshold and otherwise shuffles,
+splitting the partition of a hot sensor id (adaptive skew join).
 """
 
 from __future__ import annotations
@@ -18,11 +18,6 @@ from footfall.functions.parsing import parse_coordinate, parse_count, parse_time
 # by the counts feed's sensor_name instead).
 DROPPED_SENSOR_COLUMNS = ("location", "note", "sensor_name")
 
-# Largest catalogue (in rows) that enrichment broadcasts to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-# Number of ways a catalogue row is replicated in the salted fallback join.
-SALT_WAYS = 32
-
 
 def type_counts(readings: DataFrame) -> DataFrame:
     """Type the reading time and the hourly count; every other column,
@@ -49,8 +44,7 @@ def type_sensors(sensors: DataFrame) -> DataFrame:
     return drop_sensor_columns(typed)
 
 
-def enrich(readings: DataFrame, sensors: DataFrame, key: str = "sensor_id",
-           broadcast_max_rows: int = BROADCAST_MAX_ROWS, salt_ways: int = SALT_WAYS) -> DataFrame:
+def enrich(readings: DataFrame, sensors: DataFrame, key: str = "sensor_id") -> DataFrame:
     """Left-join each reading to every catalogue row with exactly the same key.
 
     NULL keys match nothing; unmatched readings keep NULL catalogue columns and
@@ -62,23 +56,11 @@ def enrich(readings: DataFrame, sensors: DataFrame, key: str = "sensor_id",
     if clash:
         raise ValueError(f"columns on both sides of the enrichment join: {sorted(clash)}")
     right_cols = [c for c in sensors.columns if c != key]
-    k = "__dim_key"
-    dim = sensors.withColumnRenamed(key, k)
-
-    if sensors.count() <= broadcast_max_rows:
-        joined = readings.join(F.broadcast(dim), readings[key] == dim[k], "left")
-        return joined.select(*[readings[c] for c in readings.columns], *[dim[c] for c in right_cols])
-
-    # Salted shuffle join: each reading picks one of `salt_ways` replicas of its
-    # catalogue rows. The salt is a hash of the row, so a retried task assigns
-    # the same salt again and no row is lost or repeated.
-    salt = "__salt"
-    fact = readings.withColumn(salt, F.pmod(F.xxhash64(*readings.columns), F.lit(salt_ways)))
-    dim = dim.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_ways - 1))))
-    joined = fact.join(dim, (fact[key] == dim[k]) & (fact[salt] == dim[salt]), "left")
-    return joined.select(*[fact[c] for c in readings.columns], *[dim[c] for c in right_cols])
+    dim = sensors.withColumnRenamed(key, "__dim_key")
+    joined = readings.join(dim, readings[key] == dim["__dim_key"], "left")
+    return joined.select(*[readings[c] for c in readings.columns], *[dim[c] for c in right_cols])
 
 
-def stage(readings: DataFrame, sensors: DataFrame, **join_options) -> DataFrame:
+def stage(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Staging rows: typed readings left-joined to the typed catalogue."""
-    return enrich(type_counts(readings), type_sensors(sensors), **join_options)
+    return enrich(type_counts(readings), type_sensors(sensors))

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.parsing import widen_coordinate
+
 SITE_COLUMNS = ["sensor_id", "sensor_name", "latitude", "longitude"]
 REPORT_SIZE = 10
 
@@ -78,6 +80,34 @@ def period_slice(report: DataFrame, period: str, value: str, columns: Sequence[s
     return report.where(F.col(period) == F.lit(value)).select(*columns)
 
 
+def report_slices(reports: DataFrame) -> DataFrame:
+    """Chart and map data of every period in published reports: the location
+    and total, and the 64-bit coordinates, of each of its rows in rank order."""
+    order = (Window.partitionBy("period_kind", "period")
+             .orderBy(F.col("total_count").desc_nulls_last(),
+                      *[F.col(c).asc_nulls_last() for c in ("sensor_id", "location", "latitude", "longitude")]))
+    rows = F.sort_array(F.collect_list(F.struct(
+        "place", F.struct("location", "total_count").alias("bar"),
+        F.struct(widen_coordinate("latitude").alias("latitude"),
+                 widen_coordinate("longitude").alias("longitude")).alias("point"))))
+    return (reports.withColumn("place", F.row_number().over(order))
+            .groupBy("period_kind", "period").agg(rows.alias("rows"))
+            .select("period_kind", "period", F.col("rows.bar").alias("chart"), F.col("rows.point").alias("points")))
+
+
+def report_changes(old: DataFrame, new: DataFrame, period: str, k: int = REPORT_SIZE) -> DataFrame:
+    """Rank and total of every site in the top-k report of either staging,
+    before (``old``) and after (``new``); NULL where a report lacks the site."""
+    def places(staging: DataFrame, side: str) -> DataFrame:
+        ranked = rank_within_period(period_totals(staging, period), period).where(F.col("rank") <= k)
+        return ranked.select(F.lit(period).alias("period_kind"), F.col(period).alias("period"), "sensor_id",
+                             F.col("sensor_name").alias("location"), "latitude", "longitude",
+                             F.col("rank").alias(f"{side}_rank"), F.col("total_count").alias(f"{side}_total"))
+    both = places(old, "old").unionByName(places(new, "new"), allowMissingColumns=True)
+    return both.groupBy("period_kind", "period", "sensor_id", "location", "latitude", "longitude").agg(
+        *[F.max(c).alias(c) for c in ("old_rank", "new_rank", "old_total", "new_total")])
+
+
 # The same report as a Spark SQL statement over a registered staging view,
 # for users who query staging with SQL. Catalyst plans it exactly like the
 # DataFrame version (partial/final aggregate, then a WindowGroupLimit).

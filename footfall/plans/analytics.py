@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import analytics as A
 from footfall.operators import quality as Q
+from footfall.operators.cleaning import type_counts
 from footfall.plans import sql_fragments as sql
 from footfall.plans.reports import load_inputs, staging_of
 from footfall.session import job_folder
@@ -223,23 +224,39 @@ SELECT sensor_id, min(hour_start) AS start_hour, max(hour_start) AS end_hour, co
 FROM s GROUP BY sensor_id, value, run HAVING count(*) >= 4"""
 
 
+def outage_adjusted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per sensor with outages filled in from its usual pattern."""
+    return A.outage_adjusted_totals(_readings(spark, data_dir))
+
+
+OUTAGE_ADJUSTED_TOTALS_SQL = f"""{_HOURLY_VALUES},
+span AS (SELECT sensor_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+         FROM v GROUP BY sensor_id),
+filled AS (
+  SELECT s.sensor_id, s.hour_start, v.value, coalesce(
+    (SELECT avg(u.value) FROM v u WHERE u.sensor_id = s.sensor_id AND hour(u.hour_start) = hour(s.hour_start)
+                                    AND dayofweek(u.hour_start) = dayofweek(s.hour_start)),
+    (SELECT avg(u.value) FROM v u WHERE u.sensor_id = s.sensor_id AND hour(u.hour_start) = hour(s.hour_start)),
+    (SELECT avg(u.value) FROM v u WHERE u.sensor_id = s.sensor_id)) AS estimate
+  FROM span s LEFT JOIN v ON v.sensor_id = s.sensor_id AND v.hour_start = s.hour_start)
+SELECT sensor_id, CAST(date_trunc('month', hour_start) AS DATE) AS month_start, count(value) AS observed_hours,
+       count(*) - count(value) AS missing_hours, CAST(coalesce(sum(value), 0) AS BIGINT) AS observed_total,
+       CAST(sum(coalesce(value, estimate)) AS DOUBLE) AS adjusted_total
+FROM filled GROUP BY 1, 2"""
+
+
 # --- data quality ------------------------------------------------------------
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine readings with a missing sensor, an untypeable time or an
-    unusable count; valid rows are staged and the quarantine is written."""
-    readings, sensors = load_inputs(spark, data_dir)
-    from footfall.operators.cleaning import enrich, type_sensors
+    unusable count, as delivered and with the reasons; all other readings are
+    typed and written for staging. Each reading lands in exactly one of the two."""
     root = job_folder(spark, "validate_readings", data_dir)
-    checked = Q.reading_failures(readings)
-    checked.write.mode("overwrite").parquet(f"{root}/checked")
-    checked = spark.read.parquet(f"{root}/checked")
+    checked = Q.reading_failures(_readings(spark, data_dir))
     bad = F.size("reasons") > 0
-    quarantine = checked.where(bad).select("reading_id", "batch_id", "reasons")
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    valid = checked.where(~bad).drop("reasons")
-    enrich(valid, type_sensors(sensors)).write.mode("overwrite").parquet(f"{root}/staging")
-    return spark.read.parquet(f"{root}/quarantine")
+    checked.where(bad).write.mode("overwrite").parquet(f"{root}/quarantine")
+    type_counts(checked.where(~bad).drop("reasons")).write.mode("overwrite").parquet(f"{root}/valid")
+    return spark.read.parquet(f"{root}/quarantine").select("reading_id", "batch_id", "reasons")
 
 
 VALIDATE_READINGS_SQL = f"""{_TYPED},

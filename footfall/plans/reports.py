@@ -8,14 +8,17 @@ read back. Beside each job is its reference SQL for DuckDB.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.parsing import widen_coordinate
-from footfall.operators.cleaning import stage, type_counts, type_sensors, enrich
+from footfall.operators.cleaning import stage
 from footfall.operators.current import current_readings
 from footfall.operators.ranking import (distinct_periods as period_labels, period_slice,
                                         period_totals, rank_within_period as rank_totals,
+                                        report_changes as changes, report_slices,
                                         top_locations, top_locations_sql)
 from footfall.plans import sql_fragments as sql
 from footfall.plans.etl import read_reports, run_etl, write_staging
@@ -145,9 +148,7 @@ def top_locations_current_by_day(spark: SparkSession, data_dir: str) -> DataFram
     """The day report over current readings: each record counted once, in
     its newest delivery."""
     readings, sensors = load_inputs(spark, data_dir)
-    current = current_readings(readings)
-    staging = enrich(type_counts(current), type_sensors(sensors))
-    return top_locations(staging, "day")
+    return top_locations(stage(current_readings(readings), sensors), "day")
 
 
 TOP_LOCATIONS_CURRENT_BY_DAY_SQL = f"""WITH current_raw AS (
@@ -216,3 +217,54 @@ PERIOD_TOTALS_SLICE_SQL = (f"{sql.WITH_STAGING},\n{sql.top_sql(['day'])}\n"
 PERIOD_POINTS_SLICE_SQL = (f"{sql.WITH_STAGING},\n{sql.top_sql(['month'])}\n"
                            "SELECT CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude "
                            "FROM report WHERE month = 'May'")
+
+
+def published_report_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both reports, then serve the chart and map data of every period
+    from the published files alone."""
+    readings, sensors = load_inputs(spark, data_dir)
+    outputs = run_etl(spark, readings, sensors, job_folder(spark, "published_report_slices", data_dir))
+    return report_slices(read_reports(spark, outputs.reports))
+
+
+_IN_RANK_ORDER = "ORDER BY total_count DESC NULLS LAST, sensor_id NULLS LAST, location NULLS LAST, latitude NULLS LAST, longitude NULLS LAST"
+PUBLISHED_REPORT_SLICES_SQL = f"""SELECT period_kind, period,
+  list(struct_pack(location := location, total_count := total_count) {_IN_RANK_ORDER}) AS chart,
+  list(struct_pack(latitude := CAST(latitude AS DOUBLE), longitude := CAST(longitude AS DOUBLE)) {_IN_RANK_ORDER}) AS points
+FROM ({ETL_REPORTS_SQL}) GROUP BY period_kind, period"""
+
+
+# --- changes between two states of the readings -------------------------------
+
+def report_changes(spark: SparkSession, data_dir: str, before: str = "2021-01-01",
+                   after: str = "2022-01-01") -> DataFrame:
+    """How both top-ten reports change between the readings landed before one
+    UTC date and those landed before another: ranks and totals of every site."""
+    readings, sensors = load_inputs(spark, data_dir)
+
+    def staged(date: str) -> DataFrame:
+        end = dt.datetime.fromisoformat(date).replace(tzinfo=dt.timezone.utc)
+        return stage(readings.where(F.col("landed_at") < F.lit(end)), sensors)
+
+    by_day, by_month = (changes(staged(before), staged(after), kind) for kind in ("day", "month"))
+    return by_day.unionByName(by_month)
+
+
+def _places_sql(kind: str, date: str) -> str:
+    return f"""SELECT '{kind}' AS period_kind, {kind} AS period, sensor_id, sensor_name AS location, latitude, longitude,
+  total_count, CAST(row_number() OVER (PARTITION BY {kind} ORDER BY total_count DESC NULLS LAST, sensor_id NULLS LAST,
+    sensor_name NULLS LAST, latitude NULLS LAST, longitude NULLS LAST) AS INTEGER) AS place
+FROM (SELECT {kind}, sensor_id, sensor_name, latitude, longitude, CAST(sum(hourly_counts) AS BIGINT) AS total_count
+      FROM staging WHERE landed_at < TIMESTAMP '{date} 00:00:00' GROUP BY ALL) QUALIFY place <= 10"""
+
+
+REPORT_CHANGES_SQL = f"""{sql.WITH_STAGING},
+before AS ({_places_sql('day', '2021-01-01')} UNION ALL {_places_sql('month', '2021-01-01')}),
+after AS ({_places_sql('day', '2022-01-01')} UNION ALL {_places_sql('month', '2022-01-01')})
+SELECT coalesce(a.period_kind, b.period_kind) AS period_kind, coalesce(a.period, b.period) AS period,
+       coalesce(a.sensor_id, b.sensor_id) AS sensor_id, coalesce(a.location, b.location) AS location,
+       coalesce(a.latitude, b.latitude) AS latitude, coalesce(a.longitude, b.longitude) AS longitude,
+       b.place AS old_rank, a.place AS new_rank, b.total_count AS old_total, a.total_count AS new_total
+FROM before b FULL JOIN after a ON a.period_kind = b.period_kind AND a.period IS NOT DISTINCT FROM b.period
+  AND a.sensor_id IS NOT DISTINCT FROM b.sensor_id AND a.location IS NOT DISTINCT FROM b.location
+  AND a.latitude IS NOT DISTINCT FROM b.latitude AND a.longitude IS NOT DISTINCT FROM b.longitude"""

@@ -6,32 +6,32 @@ store), so writers and readers share one root.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-# Tables large enough that their per-row typing dominates a job.
-FACT_TABLES = frozenset({"footfall_readings", "feed_payloads"})
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table stored as ``{data_dir}/{name}.parquet``.
-
-    A fact table whose files yield fewer scan splits than the cluster has task
-    slots (one large row group, say) is spread evenly over the slots, so the
-    CPU-heavy typing that follows runs in parallel. Inputs with many files
-    already have enough splits and are read as they are.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if name in FACT_TABLES:
-        try:
-            slots = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-            return df
-        if splits < slots:
-            df = df.repartition(slots)
-    return df
+    """One input table stored as ``{data_dir}/{name}.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, modification time and length of every file under ``path``; only
+    the listing is read, never the contents."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path", "modificationTime", "length"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path`` (any Hadoop URI)."""
+    try:
+        list_files(spark, path)
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def write_parquet(df: DataFrame | None, path: str) -> None:

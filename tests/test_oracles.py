@@ -23,6 +23,9 @@ JOBS = {
     "distinct_periods": (reports.distinct_periods, reports.DISTINCT_PERIODS_SQL),
     "period_totals_slice": (reports.period_totals_slice, reports.PERIOD_TOTALS_SLICE_SQL),
     "period_points_slice": (reports.period_points_slice, reports.PERIOD_POINTS_SLICE_SQL),
+    "published_report_slices": (reports.published_report_slices, reports.PUBLISHED_REPORT_SLICES_SQL),
+    "report_changes": (reports.report_changes, reports.REPORT_CHANGES_SQL),
+    "outage_adjusted_totals": (analytics.outage_adjusted_totals, analytics.OUTAGE_ADJUSTED_TOTALS_SQL),
     "hourly_profile_by_sensor": (analytics.hourly_profile_by_sensor, analytics.HOURLY_PROFILE_BY_SENSOR_SQL),
     "daily_totals_per_sensor": (analytics.daily_totals_per_sensor, analytics.DAILY_TOTALS_PER_SENSOR_SQL),
     "monthly_totals_by_year": (analytics.monthly_totals_by_year, analytics.MONTHLY_TOTALS_BY_YEAR_SQL),
