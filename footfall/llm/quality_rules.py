@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.storage import stored
+
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -125,11 +127,11 @@ def judged(measured: DataFrame, limit_table: DataFrame) -> DataFrame:
 def keep_usual(docs: DataFrame) -> DataFrame:
     """The documents that pass the rules, with their own columns.
 
-    Repeated rows are judged alike. An empty table stays empty.
+    Repeated rows are judged alike. An empty table stays empty. Texts are
+    measured once: the limits and the verdicts both read the stored measures.
     """
-    measured = with_measures(docs)
-    return judged(measured, limits(with_measures(docs.select("text", "lang", "source")))).filter("__kept").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    measured = stored(with_measures(docs), "measures")
+    return judged(measured, limits(measured)).filter("__kept").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def quality_report(docs: DataFrame, measured: DataFrame | None = None) -> DataFrame:
