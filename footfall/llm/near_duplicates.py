@@ -185,11 +185,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, tol
     links = stored(_links(docs, groups, words, threshold, tolerance), "links")
     joined = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("doc_id").agg(F.sum("links").alias("n_links")).withColumnRenamed("doc_id", "copy_of")
-    return (sketches.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")
-            .withColumn("copy_of", F.when(F.col("doc_id").isNotNull(), F.col("copy_of")))
-            .join(joined.withColumnRenamed("id", "copy_of"), "copy_of", "left").join(counts, "copy_of", "left")
-            .select("doc_id", F.coalesce("root", "copy_of").alias("class_id"), "copy_of",
-                    F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")))
+    # Each class gets its facts first. Only the last join sees all copies, and Spark can split it where it is skewed.
+    facts = (classes.join(joined.withColumnRenamed("id", "copy_of"), "copy_of", "left").join(counts, "copy_of", "left")
+             .select("set_a", "set_b", F.struct(F.coalesce("root", "copy_of").alias("class_id"), "copy_of", "n_links").alias("found")))
+    return (sketches.select("doc_id", "set_a", "set_b").join(facts, ["set_a", "set_b"], "left")
+            .withColumn("found", F.when(F.col("doc_id").isNotNull(), F.col("found")))
+            .select("doc_id", "found.class_id", "found.copy_of", F.coalesce("found.n_links", F.lit(0)).cast("bigint").alias("n_links")))
 
 
 def _links(docs: DataFrame, groups: DataFrame, words: int, threshold: float, tolerance: float) -> DataFrame:
