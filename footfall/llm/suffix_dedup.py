@@ -176,7 +176,15 @@ def _suffix_keys(length: int, buckets: int, turn: int):
     return run
 
 
-def _cut(length: int, schema: pa.Schema):
+def _whole_characters(gone: np.ndarray, buffer: np.ndarray) -> np.ndarray:
+    """Mark all bytes of every UTF-8 character that has a marked byte."""
+    first = np.flatnonzero((buffer & 0xC0) != 0x80)
+    if not len(first):
+        return gone
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(first, append=len(buffer)))
+
+
+def _cut(length: int, schema: pa.Schema, characters: bool):
     def run(texts: pa.Table, verdicts: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return schema.empty_table()
@@ -201,6 +209,8 @@ def _cut(length: int, schema: pa.Schema):
         np.add.at(edge, hit, 1)
         np.add.at(edge, hit + length, -1)
         gone = np.cumsum(edge[:-1]) > 0
+        if characters:
+            gone = _whole_characters(gone, block.buffer)
         kept, removed, spans = [], [], []
         for start, end in zip(block.starts, block.ends):
             part = gone[start:end]
@@ -214,14 +224,16 @@ def _cut(length: int, schema: pa.Schema):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, characters: bool = False) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that a smaller ``doc_id`` also holds.
 
     Adds ``__kept`` (the remaining bytes of the UTF-8 text), ``__n_bytes``,
     ``__n_removed`` and ``__n_spans`` to the rows. Strings are judged on the
     input, never match across documents, and may overlap. A null text is empty.
     Rows that share an id do not remove anything from each other, and a null id
-    counts as larger than all others. ``length`` must be at least 30.
+    counts as larger than all others. With ``characters``, a character that loses
+    some of its bytes loses all of them, so what remains is valid UTF-8.
+    ``length`` must be at least 30.
     """
     if length < PERIOD + 9:
         raise ValueError(f"length must be at least {PERIOD + 9}")
@@ -249,7 +261,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     from pyspark.sql.pandas.types import to_arrow_schema
 
     return (blocks.groupBy("__block").cogroup(verdicts.groupBy("block"))
-            .applyInArrow(_cut(length, to_arrow_schema(schema)), schema))
+            .applyInArrow(_cut(length, to_arrow_schema(schema), characters), schema))
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -257,6 +269,9 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     A character that loses only some of its bytes is dropped as a whole.
     """
-    cut = remove_repeats(docs, length)
-    text = F.when(F.col("__n_removed") > 0, F.try_validate_utf8(F.col("__kept").cast("string"))).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    cut, changed = remove_repeats(docs, length, characters=True), F.col("__n_removed") > 0
+    new = {"text": F.col("__kept").cast("string")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length(new["text"]).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[F.when(changed, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(f"`{c}`")
+                        for c in docs.columns])

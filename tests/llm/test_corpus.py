@@ -96,6 +96,16 @@ def test_repeated_strings(docs, rows, block, monkeypatch):
     assert suffix_dedup.without_repeats(docs).columns == docs.columns
 
 
+def test_cuts_drop_only_split_characters(spark):
+    # Invented texts. The letters é, è and ê share their first byte, é and ũ their second one, so the
+    # cuts split letters. In text 2 the halves left on both sides would form a letter of their own.
+    shared = "".join(RANDOM.choice(list("abcdefgh"), 60))
+    rows = [(1, f"é{shared}é end", 66), (2, f"Avant ũ{shared}è après", 74), (3, f"Plus {shared}ê tard", 71), (4, None, 0), (5, "été", 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int")
+    found = {r.doc_id: (r.text, r.n_chars) for r in suffix_dedup.without_repeats(docs).collect()}
+    assert found == {1: rows[0][1:], 2: ("Avant  après", 12), 3: ("Plus  tard", 10), 4: (None, 0), 5: ("été", 3)}
+
+
 def test_packing(docs, rows):
     from tokenizers import Tokenizer
 
