@@ -1,11 +1,8 @@
-"""SentencePiece encoding and decoding by a Viterbi search over shared prefixes.
-
-The distinct marked words of a batch are sorted, which walks their trie depth
-first: each word reuses the forward scores of the prefix it shares with the
-word before. Every word gets its best-scoring pieces under the model file's
-scores. For a model trained by merging, whose scores are merge ranks, these can
-differ from the pieces that replaying the merges gives; decoding is exact
-either way.
+"""SentencePiece encoding and decoding that handles each distinct word once.
+
+No piece of the model reaches across the border between two words, so a text's
+ids are those of its words. Each distinct word is encoded by the model's own
+encoder, which replays the merges the vocabulary was trained with.
 """
 
 from __future__ import annotations
@@ -21,66 +18,35 @@ from pyspark.sql import functions as F
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _CACHE_WORDS = 600_000
-_LONGEST = 4_096  # longer runs without a space are searched in parts, which bounds memory
 
 
 class PieceModel:
-    """Pieces and scores of a SentencePiece model file with byte fallback."""
+    """A SentencePiece model file with byte fallback that keeps texts as they are."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(model_file=path)
-        self.pieces, self.bytes, self.surface = {}, {}, []
+        self.model = model = SentencePieceProcessor(model_file=path)
+        self.surface = []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self.bytes[int(piece[1:-1], 16)] = i
                 self.surface.append(bytes([int(piece[1:-1], 16)]))
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 self.surface.append(b"")
+            elif re.search(f"[^{MARK}]{MARK}", piece):
+                raise ValueError(f"piece {piece!r} spans two words")
             else:
-                self.pieces[piece] = (model.get_score(i), i)
                 self.surface.append(piece.replace(MARK, " ").encode())
-        self.longest = max(map(len, self.pieces))
-        # Spelling a character in bytes is worse than any piece.
-        self.fallback = min(s for s, _ in self.pieces.values()) - 10.0
-        self.known: dict[str, list[int]] = {}
-
-    def search(self, words: list[str]) -> dict[str, list[int]]:
-        """Best pieces of each word; ``words`` are distinct."""
-        out, before = {}, ""
-        scores, back = [0.0], [(0, -1)]  # by end position: best score, and start and id of its last piece
-        pieces, longest = self.pieces, self.longest
-        for word in sorted(words):
-            shared = 0
-            for a, b in zip(word, before):
-                if a != b:
-                    break
-                shared += 1
-            del scores[shared + 1:], back[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                best, last = scores[end - 1] + self.fallback, (end - 1, -1)
-                for start in range(max(0, end - longest), end):
-                    found = pieces.get(word[start:end])
-                    if found and scores[start] + found[0] > best:
-                        best, last = scores[start] + found[0], (start, found[1])
-                scores.append(best), back.append(last)
-            ids, end = [], len(word)
-            while end:
-                start, piece = back[end]
-                ids.extend([piece] if piece >= 0 else [self.bytes[b] for b in reversed(word[start:end].encode("utf-8", "surrogatepass"))])
-                end = start
-            out[word] = ids[::-1]
-            before = word
-        return out
+        # The encoder puts a mark before every text but an empty one.
+        self.known: dict[str, list[int]] = {MARK: [model.piece_to_id(MARK)]}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text, with a mark before its first word as the model expects."""
-        split = [[w[at:at + _LONGEST] for w in _WORDS.findall(MARK + t.replace(" ", MARK)) for at in range(0, len(w), _LONGEST)]
-                 if t else [] for t in texts]
+        split = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         known = self.known
-        new = self.search(list({w for words in split for w in words if w not in known}))
+        words = list({w for words in split for w in words if w not in known})
+        new = dict(zip(words, self.model.encode([w[1:] for w in words], num_threads=1)))
         if len(known) < _CACHE_WORDS:
             known |= new
             new = known

@@ -178,20 +178,17 @@ def test_pages(spark):
 
 
 def test_pieces_round_trip(docs, rows):
+    from sentencepiece import SentencePieceProcessor
+
     path = tokenizer_file("piece_bpe_32k.model")
     found = sentence_pieces.with_pieces(docs, path).collect()
     assert len(found) == len(rows) and all(r.restored for r in found)
-    model = sentence_pieces.PieceModel(path)
-
-    def best(word):  # every segmentation, by brute force
-        if not word:
-            return 0.0
-        whole = [model.pieces[word[:k]][0] + best(word[k:]) for k in range(1, len(word) + 1) if word[:k] in model.pieces]
-        return max([model.fallback + best(word[1:]), *whole])
-
-    names = {i: s for s, i in model.pieces.values()}
-    for word, ids in model.search(["▁there", "▁them", "▁then", "ab"]).items():
-        assert sum(names[i] for i in ids) == pytest.approx(best(word))
+    model = SentencePieceProcessor(model_file=path)
+    assert all(r.ids == model.encode(rows[r.doc_id][1] or "") for r in found)
+    encoder = sentence_pieces.PieceModel(path)
+    for t in ("there  were them", " ", "x ", "a  ", "▁b", "there" * 2000, "a\tb\n c", "ﬁ\u3000é"):
+        assert encoder.encode([t]) == [model.encode(t)]
+    assert encoder.encode(["there"]) == [[model.piece_to_id("▁there")]]
 
 
 def test_licenses(spark):
