@@ -197,3 +197,24 @@ def test_licenses(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, p string, text string")
     found = {r.doc_id: (r.license, r.inherited_from) for r in licenses.scan_licenses(docs, F.col("p")).collect()}
     assert found == {1: ("MIT", None), 2: ("MIT", "a/b"), 3: ("Apache-2.0", None), 4: (None, None), 5: ("MIT", "a/b")}
+
+
+def test_license_files_and_headers(spark):
+    texts = dict(licenses.license_texts())
+    code = "\n".join(text(9) for _ in range(40))
+    # Invented holders and code around the usual wording.
+    apache = ('# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in\n'
+              "# compliance with the License.\n")
+    mit = texts["MIT"].split("\n\n")[1].replace("\n", "\n * ")
+    cases = {"SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+             "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "MIT License": "MIT", "GNU GENERAL PUBLIC LICENSE": "GPL",
+             "Copyright (c) 2020 Jane Doe. All rights reserved.": "all-rights-reserved", apache: "Apache-2.0", f"/*\n * {mit}": "MIT",
+             "A licence to print money, they said": None}
+    rows = [(i, f"h{i}/f", f"{t}\n{code}") for i, t in enumerate(cases)]
+    rows += [(100 + i, f"r{i}/LICENSE", f"Copyright (c) 2021 Jane Doe\n\n{t}") for i, t in enumerate(texts.values())]
+    rows += [(200 + i, f"r{i}/src/x", code) for i in range(len(texts))] + [(300 + i, f"h{i}/g", code) for i in range(len(cases))]
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(
+        spark.createDataFrame(rows, "doc_id bigint, p string, text string"), F.col("p")).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+    assert [found[100 + i] for i in range(len(texts))] == [found[200 + i] for i in range(len(texts))] == list(texts)
+    assert not any(found[300 + i] for i in range(len(cases)))
