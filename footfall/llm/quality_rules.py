@@ -21,6 +21,9 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: The distance keeps a group whose documents are all alike from rejecting small deviations.
 MEASURES = {"symbol_share": 0.05, "repeat_share": 0.3, "dup_line_share": 0.5, "capital_share": 0.3, "word_length": 6.0}
 
+#: Groups with fewer usual documents are judged by their language alone.
+LEAST_ROWS = 100
+
 _FACTS = "__quality"  # one struct column, so that no column of the documents is touched
 
 
@@ -91,27 +94,37 @@ def _measure(name: str) -> Column:
 def limits(measured: DataFrame, spread: float = 3.0) -> DataFrame:
     """Upper limits of every measure per language and source.
 
-    Sketches of the groups merge into sketches of the languages. A limit lies
-    ``spread`` interquartile ranges above the upper quartile, and the higher of
-    the group's and its language's counts, so a small or odd source never
-    rejects what is common in its language. A null language or source is a
-    group of its own.
+    Sketches of the groups merge into sketches of the languages and of the
+    corpus. A limit lies ``spread`` interquartile ranges above the upper
+    quartile. A language's limit is at most the median of its sources' limits, so
+    that one large source of junk cannot raise it. A group may exceed its
+    language's limit by the measure's least distance and never falls below it;
+    with fewer than ``LEAST_ROWS`` documents it takes that limit as it is. Rare
+    languages take the corpus's limits, except for word length, which depends on
+    the script. A null language or source is a group of its own.
     """
     usual = measured.filter(~base_failed())
-    groups = usual.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(_measure(m)).alias(m) for m in MEASURES])
-    languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
 
     def limit(name: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         return high + F.greatest(spread * (high - low), F.lit(MEASURES[name]))
 
-    per_group = groups.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"),
-                              *[limit(m).alias(m) for m in MEASURES])
-    per_lang = languages.select("lang", *[limit(m).alias(f"{m}_lang") for m in MEASURES])
-    return (per_group.join(per_lang, F.col("__lang").eqNullSafe(F.col("lang")))
-            .select("__lang", "__source", F.struct(
-                *[F.greatest(m, f"{m}_lang").alias(m) for m in MEASURES]).alias("__limits")))
+    groups = usual.groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(_measure(m)).alias(m) for m in MEASURES])
+    groups = groups.select("*", *[limit(m).alias(f"{m}_own") for m in MEASURES])
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES],
+              *[F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {m}_own)").alias(f"{m}_middle") for m in MEASURES]]
+    shared = lambda m: F.least(limit(m), F.col(f"{m}_middle"))
+    corpus = groups.agg(*merged).select(*[shared(m).alias(f"{m}_all") for m in MEASURES])
+    rare = F.col("n") < LEAST_ROWS
+    languages = groups.groupBy("lang").agg(*merged).crossJoin(F.broadcast(corpus)).select(
+        "lang", *[(shared(m) if m == "word_length" else F.when(rare, F.col(f"{m}_all")).otherwise(shared(m))).alias(f"{m}_lang")
+                  for m in MEASURES])
+    per_group = groups.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), "n", *[f"{m}_own" for m in MEASURES])
+    bounded = lambda m: F.when(rare, F.col(f"{m}_lang")).otherwise(
+        F.greatest(f"{m}_lang", F.least(F.col(f"{m}_own"), F.col(f"{m}_lang") + MEASURES[m])))
+    return (per_group.join(languages, F.col("__lang").eqNullSafe(F.col("lang")))
+            .select("__lang", "__source", F.struct(*[bounded(m).alias(m) for m in MEASURES]).alias("__limits")))
 
 
 def judged(measured: DataFrame, limit_table: DataFrame) -> DataFrame:

@@ -54,6 +54,16 @@ def test_quality_counts(docs, rows):
     assert quality_rules.keep_usual(docs.limit(0)).count() == 0
 
 
+def test_junk_does_not_approve_itself(spark):
+    # Invented sources: one large and one small are full of symbols, the others are clean.
+    spam = lambda: text(60) + " #*$%" * 25
+    rows = [("hot", spam()) for _ in range(300)] + [("tiny", spam()) for _ in range(3)] + [("tiny", text(80))]
+    rows += [(f"s{i % 3}", text(80)) for i in range(360)]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (s, t) in enumerate(rows)], "doc_id bigint, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.keep_usual(docs).select("doc_id").collect()}
+    assert kept == {i for i, (_, t) in enumerate(rows) if "#" not in t}
+
+
 def test_near_duplicates(docs, rows):
     def grams(t):
         w = re.findall(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", (t or "").lower()) or [t or ""]
