@@ -25,7 +25,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _BLOCKS = frozenset("address article aside blockquote body dd div dl dt fieldset figcaption figure footer form h1 h2 h3 "
                     "h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements, and words in class, id or role, whose content is never part of an article.
+#: Elements, and words in class, id or role, whose content is not part of an article unless they wrap the whole page.
 _ASIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
 _ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
                           r"disqus|footer|masthead|menu|nav\w*|newsletter|notice|promo\w*|related|share|sharing|sidebar|"
@@ -34,11 +34,32 @@ _MAIN_TAGS = frozenset(("article", "main"))
 WORDS_PER_UNIT = 50  # a tag of log-odds -1 outweighs this many words
 
 
+def _wrappers(page: str) -> set[int]:
+    """Where elements start that hold more than half of the page's words; none if the page names its article."""
+    open_, found, words, at = {}, [], 0, 0
+    for m in _TOKEN.finditer(page):
+        words += len(page[at:m.start()].split())
+        at, tag = m.end(), (m["tag"] or "").lower()
+        if tag in _MAIN_TAGS:
+            return set()
+        if m["close"]:
+            if open_.get(tag):
+                start, before = open_[tag].pop()
+                found.append((start, words - before))
+        elif tag and tag not in _EMPTY:
+            open_.setdefault(tag, []).append((m.start(), words))
+    words += len(page[at:].split())
+    found += [(start, words - before) for left in open_.values() for start, before in left]
+    return {start for start, inside in found if 2 * inside > words}
+
+
 def _tokens(page: str):
     """The page as ``(kind, value, main)``: text, or a tag key such as ``p``, ``/p``, ``div.ad``.
 
-    Text inside asides is left out. ``main`` tells whether an article element is open.
+    Text inside asides is left out, but an element that wraps most of the page is
+    no aside. ``main`` tells whether an article element is open.
     """
+    wrappers = _wrappers(page)
     at, aside, depth, main = 0, None, 0, 0
     for m in _TOKEN.finditer(page):
         if m.start() > at and aside is None:
@@ -58,8 +79,8 @@ def _tokens(page: str):
         names = " ".join(x for g in _NAMES.findall(m["rest"]) for x in g if x)
         if m["close"]:
             main = max(0, main - (tag in _MAIN_TAGS))
-        elif tag in _ASIDE_TAGS or tag == "header" and not main or (
-                tag not in _MAIN_TAGS and tag not in ("body", "html") and tag not in _EMPTY and _ASIDE_NAMES.search(names)):
+        elif m.start() not in wrappers and (tag in _ASIDE_TAGS or tag == "header" and not main or (
+                tag not in _MAIN_TAGS and tag not in ("body", "html") and tag not in _EMPTY and _ASIDE_NAMES.search(names))):
             yield "tag", tag, main > 0
             aside, depth = tag, 1
             continue

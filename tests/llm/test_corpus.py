@@ -187,6 +187,15 @@ def test_pages(spark):
     assert found[0].n_chars == len(found[0].text) and [r.text for r in found[9:]] == ["", ""]
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'", "div id=with-sidebar"])
+def test_wrapped_pages_keep_their_text(wrapper):
+    # Invented page without an article element.
+    body = "<p>" + "</p><p>".join(text(30) for _ in range(5)) + "</p>"
+    page = (f"<html><body><nav>Home</nav><{wrapper}><div class=menu>Go there</div><div>{body}</div>"
+            f"<div class='sidebar'>Buy now</div></{wrapper.split()[0]}><footer>Imprint</footer></body></html>")
+    assert html_text.main_text(page, {"nav": -2.0, "footer": -2.0}) == body[3:-4].replace("</p><p>", "\n")
+
+
 def test_pieces_round_trip(docs, rows):
     from sentencepiece import SentencePieceProcessor
 
