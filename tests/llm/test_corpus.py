@@ -196,6 +196,11 @@ def test_wrapped_pages_keep_their_text(wrapper):
     assert html_text.main_text(page, {"nav": -2.0, "footer": -2.0}) == body[3:-4].replace("</p><p>", "\n")
 
 
+def test_head_without_end_tag():
+    page = "<html><head><title>T</title><meta charset=utf-8><style>p {}</style><body><p>Some words.</p></body></html>"  # invented
+    assert html_text.main_text(page, {}) == "Some words."
+
+
 def test_pieces_round_trip(docs, rows):
     from sentencepiece import SentencePieceProcessor
 
