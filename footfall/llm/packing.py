@@ -9,6 +9,7 @@ the documents of their loosest sequences and pack those again.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -22,6 +23,8 @@ from footfall.llm.storage import stored
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _CACHE_WORDS = 600_000
+_CONTROLS = "\x1c\x1d\x1e\x1f"  # white space to str.split(), but not to tokenizers
+_WORDS = re.compile(r"(?:[\x1c-\x1f]|\S)+")
 _TAILS = ".,;:!?*%&$#|)\""  # punctuation that often follows a word
 
 
@@ -79,7 +82,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.split() for t in texts]
+        split = [_WORDS.findall(t) if any(c in t for c in _CONTROLS) else t.split() for t in texts]
         known = self.words
         new = self._encode_new(list({w for words in split for w in words if w not in known}))
         if len(known) < _CACHE_WORDS:

@@ -134,6 +134,15 @@ def test_packing(docs, rows):
     assert found.sequence_id.nunique() <= packing.lower_bound(found.length.to_numpy(), 2048) + 2
 
 
+def test_control_characters_are_no_white_space():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, tokenizer = packing.WordEncoder(path), Tokenizer.from_file(path)
+    for t in ("a\u001cb", "a \u001db\u001e c", "\u001f", "One\u001c, two.\u0085three\u00a0four\u3000\u001ffive"):  # invented
+        assert np.frombuffer(encoder.encode([t])[0], "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids
+
+
 def test_lower_bound_sees_long_pieces():
     assert packing.lower_bound(np.array([1100] * 10), 2048) == 10
 
