@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import (html_text, licenses, near_duplicates, packing, quality_classifier, quality_rules,
-                          sentence_pieces, suffix_dedup, toxicity, vector_search)
+from footfall.llm import (html_text, lexical_search, licenses, near_copies, near_duplicates, packing,
+                          quality_classifier, quality_rules, sentence_pieces, suffix_dedup, toxicity, vector_search)
 from footfall.llm.storage import fold, read_table, stored
 
 
@@ -78,5 +78,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.quality_report(docs, stored(quality_rules.with_measures(docs).drop("text"), "measures"))
 
 
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their two-word shingles, one of each kept."""
+    found = near_copies.near_copies(read_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def _scores(scored: DataFrame, held_out) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
