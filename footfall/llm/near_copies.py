@@ -1,9 +1,11 @@
 """Near-duplicates through an inverted index of MinHash signatures.
 
 Every distinct shingle set is posted under each coordinate-value pair of its
-signature. Two sets count as candidates when they collide in at least half of
-the coordinates, so it is enough to merge the rarest postings of each set (its
-prefix) and to skip the frequent ones. Links are confirmed on the full sets.
+signature. A coordinate combines several MinHash values, so that unlike sets
+hardly ever collide however many there are. Two sets count as candidates when
+they collide in at least ``MATCHES`` coordinates, so it is enough to merge the
+rarest postings of each set (its prefix) and to skip the most frequent ones.
+Links are confirmed on the full sets.
 
 Merged postings form groups around a hub, the member with the most common
 signature. Each member is first compared with its hub. Only members unlike the
@@ -21,12 +23,13 @@ from footfall.llm.components import connected_components
 from footfall.llm.hashing import mixed, word_hashes
 from footfall.llm.storage import stored
 
-HASHES, MATCHES = 64, 32  # a pair at 0.8 collides less often once in six million
+COORDINATES, COMBINED, MATCHES = 32, 3, 3  # a pair at 0.8 collides less often once in sixteen million
 BLOCK = 100_000  # shingles that a block of texts holds together
 
 _SEEDS = np.random.default_rng(23)
-_FLIPS = _SEEDS.integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32)
-_FACTORS = _SEEDS.integers(0, 1 << 31, HASHES, dtype=np.uint64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+_HASHES = COORDINATES * COMBINED
+_FLIPS = _SEEDS.integers(0, 1 << 32, _HASHES, dtype=np.uint64).astype(np.uint32)
+_FACTORS = _SEEDS.integers(0, 1 << 31, _HASHES, dtype=np.uint64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)  # changes A-Z only
 _SPACES = np.array([chr(b) in " \t\n\x0b\x0c\r" for b in range(256)])
 
@@ -44,23 +47,26 @@ def word_pairs(text: str | None) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The MinHash value of a shingle set for each coordinate."""
+    """The value of a shingle set for each coordinate."""
     low = (mixed(shingles * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype(np.uint32)
-    out = np.full(HASHES, 0xFFFFFFFF, np.uint32)
+    out = np.full(_HASHES, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(low), 4096):
         np.minimum(out, ((low[at:at + 4096, None] ^ _FLIPS) * _FACTORS).min(axis=0), out=out)
-    return out.view(np.int32)
+    value = np.zeros(COORDINATES, np.uint64)
+    for part in out.reshape(COMBINED, COORDINATES):
+        value = mixed(value * np.uint64(31) + part)
+    return value.view(np.int64)
 
 
 def _sketch(batches):
     for batch in batches:
         sets = [word_pairs(t.as_py()) for t in batch["text"]]
         total = lambda s: int(s.sum(dtype=np.uint64).astype(np.int64))
-        values = np.concatenate([signature(s) for s in sets]) if sets else np.empty(0, np.int32)
+        values = np.concatenate([signature(s) for s in sets]) if sets else np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([total(s) for s in sets], pa.int64()),
              pa.array([total(mixed(s ^ np.uint64(0x5DEECE66D))) for s in sets], pa.int64()),
-             pa.ListArray.from_arrays(np.arange(0, len(values) + 1, HASHES, dtype=np.int32), pa.array(values))],
+             pa.ListArray.from_arrays(np.arange(0, len(values) + 1, COORDINATES, dtype=np.int32), pa.array(values))],
             names=["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
@@ -87,7 +93,7 @@ def _compare(percent: int):
             part = table.slice(start, end - start)
             ids, sets = part["doc_id"].to_numpy(), [word_pairs(t.as_py()) for t in part["text"]]
             sizes = np.array([len(s) for s in sets])
-            values = part["signature"].combine_chunks().flatten().to_numpy().reshape(-1, HASHES)
+            values = part["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
             root = ids.copy()
             for a in np.flatnonzero(part["asks"].to_numpy(zero_copy_only=False)):
                 near = ((values == values[a]).sum(axis=1) >= MATCHES) & (root != root[a])
@@ -158,7 +164,7 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     Other columns are ignored, and an empty table gives no rows.
     """
     ids = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = stored(ids.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<int>"),
+    sketches = stored(ids.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<bigint>"),
                       "signatures")
     known = sketches.filter("doc_id is not null and n_shingles > 0")
     first = F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first")
