@@ -56,6 +56,7 @@ JOBS = {
     "quarantine_bad_payloads": (feeds.quarantine_bad_payloads, feeds.QUARANTINE_BAD_PAYLOADS_SQL),
     "ingest_count_feed": (feeds.ingest_count_feed, feeds.INGEST_COUNT_FEED_SQL),
     "ingest_sensor_feed": (feeds.ingest_sensor_feed, feeds.INGEST_SENSOR_FEED_SQL),
+    "undo_failed_runs": (feeds.undo_failed_runs, feeds.UNDO_FAILED_RUNS_SQL),
     "ingest_to_reports": (feeds.ingest_to_reports, feeds.INGEST_TO_REPORTS_SQL),
     "read_landed_json": (feeds.read_landed_json, feeds.READ_LANDED_JSON_SQL),
     "batch_row_counts": (feeds.batch_row_counts, feeds.BATCH_ROW_COUNTS_SQL),
