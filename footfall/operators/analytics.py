@@ -114,8 +114,9 @@ def sensor_share_of_month(readings: DataFrame) -> DataFrame:
     totals = (type_counts(readings).where(F.col("sensor_id").isNotNull())
               .groupBy("year", "month", "sensor_id")
               .agg(F.coalesce(F.sum("hourly_counts"), F.lit(0)).cast("bigint").alias("sensor_total")))
-    month_total = F.sum("sensor_total").over(Window.partitionBy("year", "month"))
-    return totals.withColumn("share", F.when(month_total != 0, F.col("sensor_total") / month_total))
+    months = totals.groupBy(F.col("year").alias("y"), F.col("month").alias("m")).agg(F.sum("sensor_total").alias("all"))
+    joined = totals.join(months, F.col("year").eqNullSafe(F.col("y")) & F.col("month").eqNullSafe(F.col("m")))
+    return joined.select(*totals.columns, F.when(F.col("all") != 0, F.col("sensor_total") / F.col("all")).alias("share"))
 
 
 def peak_hour_per_sensor(readings: DataFrame) -> DataFrame:
@@ -203,27 +204,46 @@ def outage_adjusted_totals(readings: DataFrame) -> DataFrame:
     last value estimated from its usual pattern.
 
     A missing hour counts as the sensor's mean at that UTC weekday and hour of
-    day, else at that hour of day, else over all its values. The hours of a span
-    are bounded by the calendar, whatever the number of readings.
+    day, else at that hour of day, else over all its values. No missing hour is
+    ever listed: what a month should hold follows from the number of weeks in it
+    and running sums over the 168 hours of a week, so a single reading with a
+    date far off costs one row per month.
     """
-    def slots(df: DataFrame) -> DataFrame:  # epoch hour 0 is a Thursday
-        return df.withColumns({"hour": F.pmod("h", F.lit(24)),
-                               "weekday": F.pmod(F.floor(F.col("h") / 24) + 3, F.lit(7))})
-
+    week, zero = 168, F.lit(0.0)
     hour = F.floor(F.unix_micros("hour_start") / F.lit(_HOUR_US))
-    values = hourly_values(readings).select("sensor_id", hour.alias("h"), "value")
-    sums = slots(values).groupBy("sensor_id", "hour", "weekday").agg(F.sum("value").alias("s"), F.count("value").alias("n"))
-    at_hour = sums.groupBy("sensor_id", "hour").agg((F.sum("s") / F.sum("n")).alias("hour_mean"))
-    overall = sums.groupBy("sensor_id").agg((F.sum("s") / F.sum("n")).alias("sensor_mean"))
-    spans = values.groupBy("sensor_id").agg(F.explode(F.sequence(F.min("h"), F.max("h"))).alias("h"))
-    hours = (slots(spans.join(values, ["sensor_id", "h"], "left"))
-             .join(sums.select("sensor_id", "hour", "weekday", (F.col("s") / F.col("n")).alias("slot_mean")),
-                   ["sensor_id", "hour", "weekday"], "left")
-             .join(at_hour, ["sensor_id", "hour"], "left").join(overall, "sensor_id"))
-    estimate = F.when(F.col("value").isNull(), F.coalesce("slot_mean", "hour_mean", "sensor_mean"))
-    day = F.date_from_unix_date(F.floor(F.col("h") / 24).cast("int"))
-    totals = hours.groupBy("sensor_id", F.trunc(day, "MM").alias("month_start")).agg(
-        F.count("value").alias("observed_hours"), F.count(estimate).alias("missing_hours"),
-        F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("observed_total"),
-        F.coalesce(F.sum(estimate), F.lit(0.0)).alias("estimated"))
-    return totals.withColumn("adjusted_total", F.col("observed_total") + F.col("estimated")).drop("estimated")
+    values = hourly_values(readings).select("sensor_id", hour.alias("h"), "value").withColumn("slot", F.pmod("h", F.lit(week)))
+    sums = values.groupBy("sensor_id", "slot").agg(
+        F.sum("value").alias("s"), F.count("value").alias("n"), F.min("h").alias("first"), F.max("h").alias("last"))
+    # At most 168 slots per sensor.
+    sensors = sums.groupBy("sensor_id").agg(
+        F.min("first").alias("first"), (F.max("last") + 1).alias("end"), (F.sum("s") / F.sum("n")).alias("mean"),
+        F.collect_list(F.struct("slot", "s", "n")).alias("slots"))
+
+    def mean(chosen) -> F.Column:
+        add = lambda field: F.aggregate(chosen, zero, lambda total, x: total + x[field])
+        return add("s") / F.nullif(add("n"), zero)
+
+    usual = F.transform(F.sequence(F.lit(0), F.lit(week - 1)), lambda k: F.coalesce(
+        mean(F.filter("slots", lambda x: x["slot"] == k)), mean(F.filter("slots", lambda x: x["slot"] % 24 == k % 24)), "mean"))
+    sensors = sensors.withColumn("usual", usual).withColumn("before", F.transform(
+        F.sequence(F.lit(0), F.lit(week)), lambda k: F.aggregate(F.slice("usual", F.lit(1), k), zero, lambda total, x: total + x)))
+
+    month = lambda h: F.trunc(F.date_from_unix_date(F.floor(h / 24).cast("int")), "MM")
+    start = F.unix_date("month_start").cast("bigint") * 24
+    next_start = F.unix_date(F.add_months("month_start", 1)).cast("bigint") * 24
+    spans = (sensors.select("sensor_id", "first", "end", "before", F.explode(
+        F.sequence(month(F.col("first")), month(F.col("end") - 1), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+        .withColumns({"a": F.greatest("first", start), "b": F.least("end", next_start)}))
+    part = lambda h: F.get("before", F.pmod(h, F.lit(week)).cast("int"))
+    weeks = F.floor(F.col("b") / week) - F.floor(F.col("a") / week)
+    spans = spans.select("sensor_id", "month_start", (F.col("b") - F.col("a")).alias("hours"),
+                         (weeks * F.get("before", F.lit(week)) + part(F.col("b")) - part(F.col("a"))).alias("expected"))
+    slots = sensors.select("sensor_id", F.posexplode("usual").alias("slot", "estimate"))
+    observed = values.join(slots, ["sensor_id", "slot"]).groupBy("sensor_id", month(F.col("h")).alias("month_start")).agg(
+        F.count("value").alias("n"), F.sum("value").alias("total"), F.sum("estimate").alias("known"))
+    filled = spans.join(observed, ["sensor_id", "month_start"], "left").fillna(0, ["n", "total", "known"])
+    missing = F.col("hours") - F.col("n")
+    return filled.select(
+        "sensor_id", "month_start", F.col("n").alias("observed_hours"), missing.alias("missing_hours"),
+        F.col("total").cast("bigint").alias("observed_total"),
+        (F.col("total") + F.when(missing > 0, F.col("expected") - F.col("known")).otherwise(zero)).alias("adjusted_total"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.parsing import widen_coordinate
+from footfall.session import work_root
 
 SITE_COLUMNS = ["sensor_id", "sensor_name", "latitude", "longitude"]
 REPORT_SIZE = 10
@@ -36,10 +37,12 @@ def period_totals(staging: DataFrame, period: str | Sequence[str]) -> DataFrame:
     return staging.groupBy(*keys).agg(F.sum("hourly_counts").cast("bigint").alias("total_count"))
 
 
+def _busiest_first() -> list[F.Column]:
+    return [F.col("total_count").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in SITE_COLUMNS]]
+
+
 def rank_order(period: str | Sequence[str]) -> Window:
-    return (Window.partitionBy(*_periods(period))
-            .orderBy(F.col("total_count").desc_nulls_last(),
-                     *[F.col(c).asc_nulls_last() for c in SITE_COLUMNS]))
+    return Window.partitionBy(*_periods(period)).orderBy(*_busiest_first())
 
 
 def rank_within_period(totals: DataFrame, period: str | Sequence[str]) -> DataFrame:
@@ -47,6 +50,30 @@ def rank_within_period(totals: DataFrame, period: str | Sequence[str]) -> DataFr
     return totals.withColumn("rank", F.row_number().over(rank_order(period)))
 
 
+def rank_all(totals: DataFrame, period: str | Sequence[str]) -> DataFrame:
+    """``rank_within_period`` for periods of any number of sites.
+
+    Rows are sorted by ranges over all tasks, which splits a large period. Each
+    range then gets the offset of its first row. Only one row per range and
+    period, at most their sum in all, takes part in the running count. Sorted rows are
+    checkpointed, because a lost range must not be cut elsewhere the second time.
+    """
+    work_root(totals.sparkSession)  # makes sure a checkpoint folder is set
+    keys = _periods(period)
+    order = [F.col(c).asc_nulls_last() for c in keys] + _busiest_first()
+    ranges = (totals.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("__at", F.monotonically_increasing_id()).checkpoint())  # range number, then place in it
+    part = F.shiftright("__at", 33).alias("__range")
+    firsts = ranges.groupBy(part, *keys).agg(F.count(F.lit(1)).alias("n"), F.min("__at").alias("first"))
+    before = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select(F.col("__range").alias("__part"), *[F.col(c).alias(f"__{c}") for c in keys],
+                            (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("__offset"))
+    same = F.shiftright("__at", 33) == F.col("__part")
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    return ranges.join(offsets, same).select(*totals.columns, (F.col("__at") + F.col("__offset")).cast("int").alias("rank"))
+
+
 def top_per_period(totals: DataFrame, period: str | Sequence[str], k: int = REPORT_SIZE) -> DataFrame:
     """Keep the first k sites of each period and project the report columns."""
     ranked = rank_within_period(totals, period)

@@ -250,13 +250,17 @@ FROM filled GROUP BY 1, 2"""
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine readings with a missing sensor, an untypeable time or an
     unusable count, as delivered and with the reasons; all other readings are
-    typed and written for staging. Each reading lands in exactly one of the two."""
+    typed for staging. One pass writes both as partitions of one table, so each
+    reading lands in exactly one of them. Quarantined rows keep the two texts
+    that were typed in ``delivered``."""
     root = job_folder(spark, "validate_readings", data_dir)
     checked = Q.reading_failures(_readings(spark, data_dir))
     bad = F.size("reasons") > 0
-    checked.where(bad).write.mode("overwrite").parquet(f"{root}/quarantine")
-    type_counts(checked.where(~bad).drop("reasons")).write.mode("overwrite").parquet(f"{root}/valid")
-    return spark.read.parquet(f"{root}/quarantine").select("reading_id", "batch_id", "reasons")
+    typed = type_counts(checked.withColumns({
+        "state": F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")),
+        "delivered": F.when(bad, F.struct("date_time", "hourly_counts"))}))
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("state").parquet(f"{root}/checked")
+    return spark.read.parquet(f"{root}/checked").where("state = 'quarantine'").select("reading_id", "batch_id", "reasons")
 
 
 VALIDATE_READINGS_SQL = f"""{_TYPED},

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from footfall.functions.parsing import widen_coordinate
 from footfall.operators.cleaning import stage
 from footfall.operators.current import current_readings
-from footfall.operators.ranking import (distinct_periods as period_labels, period_slice,
-                                        period_totals, rank_within_period as rank_totals,
+from footfall.operators.ranking import (SITE_COLUMNS, distinct_periods as period_labels, period_slice,
+                                        period_totals, rank_all,
                                         report_changes as changes, report_slices,
                                         top_locations, top_locations_sql)
 from footfall.plans import sql_fragments as sql
 from footfall.plans.etl import read_reports, run_etl, write_staging
-from footfall.session import job_folder
+from footfall.session import job_folder, work_root
 from footfall.sources.files import publish_report, read_parquet, read_table
 
 
@@ -106,7 +106,7 @@ TOTALS_BY_MONTH_SQL = _totals_sql("month")
 
 def rank_within_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site total of each day label numbered from busiest down."""
-    return rank_totals(period_totals(staging_of(spark, data_dir), "day"), "day")
+    return rank_all(period_totals(staging_of(spark, data_dir), "day"), "day")
 
 
 RANK_WITHIN_PERIOD_SQL = f"""{sql.WITH_STAGING},
@@ -239,14 +239,17 @@ FROM ({ETL_REPORTS_SQL}) GROUP BY period_kind, period"""
 def report_changes(spark: SparkSession, data_dir: str, before: str = "2021-01-01",
                    after: str = "2022-01-01") -> DataFrame:
     """How both top-ten reports change between the readings landed before one
-    UTC date and those landed before another: ranks and totals of every site."""
-    readings, sensors = load_inputs(spark, data_dir)
-
-    def staged(date: str) -> DataFrame:
-        end = dt.datetime.fromisoformat(date).replace(tzinfo=dt.timezone.utc)
-        return stage(readings.where(F.col("landed_at") < F.lit(end)), sensors)
-
-    by_day, by_month = (changes(staged(before), staged(after), kind) for kind in ("day", "month"))
+    UTC date and those landed before another: ranks and totals of every site.
+
+    The readings are read once. What both reports need of them is one total per
+    day and month label, site and side of the first date.
+    """
+    work_root(spark)  # makes sure a checkpoint folder is set
+    landed = lambda date: F.col("landed_at") < F.lit(dt.datetime.fromisoformat(date).replace(tzinfo=dt.timezone.utc))
+    early = F.coalesce(landed(before), F.lit(False)).alias("early")
+    totals = (staging_of(spark, data_dir).where(landed(before) | landed(after)).groupBy(early, "day", "month", *SITE_COLUMNS)
+              .agg(F.sum("hourly_counts").alias("hourly_counts"), F.max(landed(after)).alias("late")).checkpoint())
+    by_day, by_month = (changes(totals.where("early"), totals.where("late"), kind) for kind in ("day", "month"))
     return by_day.unionByName(by_month)
 
 
