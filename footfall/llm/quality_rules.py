@@ -21,8 +21,8 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: The distance keeps a group whose documents are all alike from rejecting small deviations.
 MEASURES = {"symbol_share": 0.05, "repeat_share": 0.3, "dup_line_share": 0.5, "capital_share": 0.3, "word_length": 6.0}
 
-#: Groups with fewer usual documents are judged by their language alone.
-LEAST_ROWS = 100
+#: A group of this many usual documents counts half for its own limit, and half its language does.
+HALF_ROWS = 100
 
 _FACTS = "__quality"  # one struct column, so that no column of the documents is touched
 
@@ -98,10 +98,11 @@ def limits(measured: DataFrame, spread: float = 3.0) -> DataFrame:
     corpus. A limit lies ``spread`` interquartile ranges above the upper
     quartile. A language's limit is at most the median of its sources' limits, so
     that one large source of junk cannot raise it. A group may exceed its
-    language's limit by the measure's least distance and never falls below it;
-    with fewer than ``LEAST_ROWS`` documents it takes that limit as it is. Rare
-    languages take the corpus's limits, except for word length, which depends on
-    the script. A null language or source is a group of its own.
+    language's limit by the measure's least distance and never falls below it.
+    The fewer documents a group has, the closer its limit is to that of its
+    language, and likewise a language's to that of the corpus, except for word
+    length, which depends on the script. A null language or source is a group of
+    its own.
     """
     usual = measured.filter(~base_failed())
 
@@ -116,19 +117,24 @@ def limits(measured: DataFrame, spread: float = 3.0) -> DataFrame:
               *[F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {m}_own)").alias(f"{m}_middle") for m in MEASURES]]
     shared = lambda m: F.least(limit(m), F.col(f"{m}_middle"))
     corpus = groups.agg(*merged).select(*[shared(m).alias(f"{m}_all") for m in MEASURES])
-    rare = F.col("n") < LEAST_ROWS
+    own_part = F.col("n") / (F.col("n") + HALF_ROWS)  # grows smoothly, so one more document shifts a limit slightly
+    blend = lambda own, shared: shared + own_part * (own - shared)
     languages = groups.groupBy("lang").agg(*merged).crossJoin(F.broadcast(corpus)).select(
-        "lang", *[(shared(m) if m == "word_length" else F.when(rare, F.col(f"{m}_all")).otherwise(shared(m))).alias(f"{m}_lang")
+        "lang", *[(shared(m) if m == "word_length" else blend(shared(m), F.col(f"{m}_all"))).alias(f"{m}_lang")
                   for m in MEASURES])
     per_group = groups.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), "n", *[f"{m}_own" for m in MEASURES])
-    bounded = lambda m: F.when(rare, F.col(f"{m}_lang")).otherwise(
-        F.greatest(f"{m}_lang", F.least(F.col(f"{m}_own"), F.col(f"{m}_lang") + MEASURES[m])))
-    return (per_group.join(languages, F.col("__lang").eqNullSafe(F.col("lang")))
-            .select("__lang", "__source", F.struct(*[bounded(m).alias(m) for m in MEASURES]).alias("__limits")))
+    bounded = lambda m: blend(F.greatest(f"{m}_lang", F.least(F.col(f"{m}_own"), F.col(f"{m}_lang") + MEASURES[m])), F.col(f"{m}_lang"))
+    table = per_group.join(languages, F.col("__lang").eqNullSafe(F.col("lang"))).select(
+        "__lang", "__source", F.struct(*[bounded(m).alias(m) for m in MEASURES]).alias("__limits"))
+    return stored(table, "limits")
 
 
 def judged(measured: DataFrame, limit_table: DataFrame) -> DataFrame:
-    """Add ``__kept``: the base rules hold and no measure exceeds its group's limit."""
+    """Add ``__kept``: the base rules hold and no measure exceeds its group's limit.
+
+    The limits are a stored table, so Spark knows their size and broadcasts them
+    when they are small. Then no text is shuffled, however large a source is.
+    """
     joined = measured.join(limit_table, measured["lang"].eqNullSafe(F.col("__lang"))
                            & measured["source"].eqNullSafe(F.col("__source")), "left")
     usual = F.lit(True)
@@ -142,9 +148,11 @@ def keep_usual(docs: DataFrame) -> DataFrame:
 
     Repeated rows are judged alike. An empty table stays empty. Texts are
     measured once: the limits and the verdicts both read the stored measures.
+    The documents may have any other columns.
     """
-    measured = stored(with_measures(docs), "measures")
-    return judged(measured, limits(measured)).filter("__kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
+    measured = stored(with_measures(rows).drop("text"), "measures")
+    return judged(measured, limits(measured)).filter("__kept").select("document.*")
 
 
 def quality_report(docs: DataFrame, measured: DataFrame | None = None) -> DataFrame:
