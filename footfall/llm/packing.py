@@ -55,7 +55,7 @@ class WordEncoder:
         out = {}
         for at in range(0, len(words), 10_000):
             part = words[at:at + 10_000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
             cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]
             raw = ids.tobytes()
             out.update({w: raw[a:b] for w, a, b in zip(part, cuts, cuts[1:])} if len(cuts) == len(part) + 1
@@ -74,21 +74,23 @@ class WordEncoder:
         parts = {p for pair in plain.values() for p in pair if p and p not in self.parts}
         letters = [p for p in parts if p.isalpha()]
         fresh = self._encode_letters(letters) | self._encode_each([p for p in parts if not p.isalpha()])
-        if len(self.parts) < _CACHE_WORDS:
-            self.parts |= fresh
-        known = self.parts
-        get = lambda p: (known.get(p) or fresh[p]) if p else b""
-        return {w: get(low) + get(tail) for w, (low, tail) in plain.items()} | self._encode_each(others)
+        self.parts |= fresh
+        ids = self.parts.__getitem__
+        out = {w: ids(low) + ids(tail) if tail else ids(low) for w, (low, tail) in plain.items()}
+        if len(self.parts) > _CACHE_WORDS:
+            self.parts = {p: ids(p) for pair in plain.values() for p in pair if p}
+        return out | self._encode_each(others)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [_WORDS.findall(t) if any(c in t for c in _CONTROLS) else t.split() for t in texts]
-        known = self.words
-        new = self._encode_new(list({w for words in split for w in words if w not in known}))
-        if len(known) < _CACHE_WORDS:
-            known |= new
-            return [b"".join([known[w] for w in words]) for words in split]
-        return [b"".join([known.get(w) or new[w] for w in words]) for words in split]
+        held = set().union(*split)
+        self.words |= self._encode_new(list(held - self.words.keys()))
+        ids = self.words.__getitem__
+        out = [b"".join(map(ids, words)) for words in split]
+        if len(self.words) > _CACHE_WORDS:  # frequent words are among the last texts, too
+            self.words = {w: ids(w) for w in held}
+        return out
 
 
 @lru_cache(maxsize=1)
