@@ -26,6 +26,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values. Sorting is many times faster than ``np.unique``, which hashes them."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def window_hashes(buffer: np.ndarray, width: int) -> np.ndarray:
     """64-bit fingerprints of every ``width``-byte string of a byte buffer.
 
@@ -46,6 +52,22 @@ def window_hashes(buffer: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def window_hashes_at(buffer: np.ndarray, width: int, at: np.ndarray) -> np.ndarray:
+    """The fingerprints that ``window_hashes`` gives the strings starting at the sorted positions ``at``."""
+    out = np.empty(len(at), np.uint64)
+    first = 0
+    while first < len(at):
+        base = int(at[first])
+        last = int(np.searchsorted(at, base + _SLICE))
+        begin = at[first:last] - base
+        part = buffer[base:base + int(begin[-1]) + width]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * _POWERS[:len(part)], out=sums[1:])
+        out[first:last] = (sums[begin + width] - sums[begin]) * _INVERSES[begin]
+        first = last
+    return mixed(out)
+
+
 def word_hashes(buffer: np.ndarray, spaces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of a byte buffer: fingerprints, first byte and end of each.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from footfall.llm.hashing import runs, window_hashes
+from footfall.llm.hashing import distinct, runs, window_hashes_at
 from footfall.llm.storage import stored
 
 PERIOD = 21
@@ -52,14 +52,14 @@ class _Block:
         for end, start in zip(self.ends, self.starts):  # no room for a whole key
             self.cover[max(start, end - self.width + 1):end] = False
         self.at = np.flatnonzero(self.cover)
-        self.keys = window_hashes(self.buffer, self.width)[self.at] if len(self.at) else np.empty(0, np.uint64)
+        self.keys = window_hashes_at(self.buffer, self.width, self.at)
 
     def candidates(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts of the strings with a repeated cover suffix near their start, and their fingerprints."""
         last = len(self.buffer) - self.length + 1
         if last <= 0 or not len(repeated):
             return np.empty(0, np.int64), np.empty(0, np.uint64)
-        repeated = np.unique(repeated)
+        repeated = distinct(repeated)
         known = np.zeros(_FILTER, bool)  # settles most keys without a search
         known[repeated & np.uint32(_FILTER - 1)] = True
         keys = self.keys.astype(np.uint32)
@@ -73,7 +73,7 @@ class _Block:
         for end, start in zip(self.ends, self.starts):
             open_[max(start, end - self.length + 1):end] = False
         at = np.flatnonzero(open_)
-        return at, window_hashes(self.buffer, self.length)[at]
+        return at, window_hashes_at(self.buffer, self.length, at)
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -130,14 +130,14 @@ def _repeated(table: pa.Table) -> pa.Table:
     """For each block, its keys of this bucket that occur twice or more anywhere."""
     parts = [_unpacked(k, np.uint32) for k in table["keys"].to_pylist()]
     keys = np.sort(np.concatenate(parts))
-    again = np.unique(keys[1:][keys[1:] == keys[:-1]])
+    again = distinct(keys[1:][keys[1:] == keys[:-1]])
     blocks, found = table["block"].to_pylist(), {}
     for block, part in zip(blocks, parts):
-        part = np.unique(part)
+        part = distinct(part)
         if len(again):
             part = part[again[np.minimum(np.searchsorted(again, part), len(again) - 1)] == part]
             found.setdefault(block, []).append(part)
-    found = {b: np.unique(np.concatenate(p)) for b, p in found.items()}
+    found = {b: distinct(np.concatenate(p)) for b, p in found.items()}
     bucket = table["bucket"][0].as_py()
     return pa.table({"bucket": [bucket] * len(found), "block": list(found), "keys": [_packed(p) if len(p) else b"" for p in found.values()]},
                     _KEY_SCHEMA)
@@ -172,7 +172,7 @@ def _suffix_keys(length: int, buckets: int, turn: int):
             return _KEY_SCHEMA.empty_table()
         _, keys = _Block(_in_order(texts)["text"].to_pylist(), length).candidates(_repeated_keys(verdicts))
         keys = keys[_bucket(keys, buckets) % TURNS == turn]
-        return pa.table(_blobs(np.unique(keys), buckets, texts["__block"][0].as_py()), _KEY_SCHEMA)
+        return pa.table(_blobs(distinct(keys), buckets, texts["__block"][0].as_py()), _KEY_SCHEMA)
     return run
 
 
@@ -195,12 +195,18 @@ def _cut(length: int, schema: pa.Schema, characters: bool):
         ids = texts["__id"].to_numpy()
         number = np.cumsum(np.concatenate(([0], ids[1:] != ids[:-1]))) if len(ids) else ids
         owner = number[np.searchsorted(block.ends, at, side="right")]
-        distinct, first, back = np.unique(keys, return_index=True, return_inverse=True)
-        earlier = np.zeros(len(distinct), bool)
+        order = np.argsort(keys)
+        ordered = keys[order]
+        new = np.concatenate(([True], ordered[1:] != ordered[:-1]))[:len(keys)]
+        ranks = ordered[new]
+        first = np.minimum.reduceat(order, np.flatnonzero(new)) if len(keys) else order
+        back = np.empty(len(keys), np.int64)
+        back[order] = np.cumsum(new) - 1
+        earlier = np.zeros(len(ranks), bool)
         ranked = verdicts.filter(pa.array(kind == 1)).sort_by("bucket")
-        if len(distinct):
+        if len(ranks):
             bits, place = ranked["keys"].to_pylist(), 0
-            sizes = np.bincount(_bucket(distinct, ranked["buckets"][0].as_py()))
+            sizes = np.bincount(_bucket(ranks, ranked["buckets"][0].as_py()))
             for size, packed in zip(sizes[sizes > 0], bits, strict=True):
                 earlier[place:place + size] = np.unpackbits(np.frombuffer(packed, np.uint8), count=size)
                 place += size
@@ -233,7 +239,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, characters: bool = False)
     Rows that share an id do not remove anything from each other, and a null id
     counts as larger than all others. With ``characters``, a character that loses
     some of its bytes loses all of them, so what remains is valid UTF-8.
-    ``length`` must be at least 30.
+    ``length`` must be at least 30, and column names that start with ``__`` are
+    reserved.
     """
     if length < PERIOD + 9:
         raise ValueError(f"length must be at least {PERIOD + 9}")
@@ -267,11 +274,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, characters: bool = False)
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """The documents with repeated strings cut from their texts, and ``n_chars`` updated.
 
-    A character that loses only some of its bytes is dropped as a whole.
+    A character that loses only some of its bytes is dropped as a whole. The
+    documents may have any other columns, and an empty table stays empty.
     """
-    cut, changed = remove_repeats(docs, length, characters=True), F.col("__n_removed") > 0
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")), length, characters=True)
+    changed = F.col("__n_removed") > 0
     new = {"text": F.col("__kept").cast("string")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length(new["text"]).cast(docs.schema["n_chars"].dataType)
-    return cut.select(*[F.when(changed, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(f"`{c}`")
-                        for c in docs.columns])
+    old = {c: F.col("text") if c == "text" else F.col("others")[c] for c in docs.columns}
+    return cut.select(*[F.when(changed, new[c]).otherwise(old[c]).alias(c) if c in new else old[c].alias(c) for c in docs.columns])
