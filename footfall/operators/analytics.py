@@ -247,3 +247,30 @@ def outage_adjusted_totals(readings: DataFrame) -> DataFrame:
         "sensor_id", "month_start", F.col("n").alias("observed_hours"), missing.alias("missing_hours"),
         F.col("total").cast("bigint").alias("observed_total"),
         (F.col("total") + F.when(missing > 0, F.col("expected") - F.col("known")).otherwise(zero)).alias("adjusted_total"))
+
+
+def level_shifts(readings: DataFrame, before: int = 28, after: int = 28) -> DataFrame:
+    """When each sensor's level changed most: the UTC date that best parts its
+    hourly values into two constant levels, by least squares.
+
+    Each part holds at least ``before`` and ``after`` dates with values; a sensor
+    with fewer has no row. The squares that remain are smallest where the levels
+    differ most, weighted by the sizes of the parts, so running sums over one row
+    per date suffice. The earliest date wins a tie.
+    """
+    days = hourly_values(readings).groupBy("sensor_id", utc_date("hour_start").alias("shift_date")).agg(
+        F.sum("value").alias("s"), F.count("value").alias("n"))
+    by_date = Window.partitionBy("sensor_id").orderBy("shift_date")
+    earlier, later = by_date.rowsBetween(Window.unboundedPreceding, -1), by_date.rowsBetween(0, Window.unboundedFollowing)
+    total = lambda column, part: F.sum(column).over(part)
+    parts = days.select("sensor_id", "shift_date", (F.row_number().over(by_date) - 1).alias("dates_before"),
+                        F.count("s").over(later).alias("dates_after"), total("s", earlier).alias("s1"), total("n", earlier).alias("n1"),
+                        total("s", later).alias("s2"), total("n", later).alias("n2"))
+    splits = parts.where((F.col("dates_before") >= before) & (F.col("dates_after") >= after)).withColumns(
+        {"before_mean": F.col("s1") / F.col("n1"), "after_mean": F.col("s2") / F.col("n2")})
+    change = F.col("after_mean") - F.col("before_mean")
+    gain = change * change * F.col("n1") * F.col("n2")
+    best = splits.groupBy("sensor_id").agg(F.min(F.struct(
+        (-gain).alias("left"), "shift_date", "before_mean", "after_mean")).alias("best")).select("sensor_id", "best.*")
+    return best.select("sensor_id", "shift_date", "before_mean", "after_mean",
+                       F.when(F.col("before_mean") != 0, change / F.col("before_mean")).alias("change"))

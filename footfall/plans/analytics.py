@@ -273,6 +273,63 @@ c AS (
 SELECT * FROM c WHERE len(reasons) > 0"""
 
 
+def clean_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analysis-ready table: one count per sensor and hour from valid, current
+    readings, with the site's name and position. Failing readings go to a
+    quarantine table with their reasons."""
+    root = job_folder(spark, "clean_hourly_counts", data_dir)
+    checked = Q.reading_failures(_readings(spark, data_dir))
+    bad = F.size("reasons") > 0
+    checked.where(bad).write.mode("overwrite").parquet(f"{root}/quarantine")
+    valid = type_counts(checked.where(~bad))
+    Q.hourly_counts_of_sites(valid, _sensors(spark, data_dir)).write.mode("overwrite").parquet(f"{root}/hourly_counts")
+    return spark.read.parquet(f"{root}/hourly_counts")
+
+
+CLEAN_HOURLY_COUNTS_SQL = f"""{_TYPED},
+valid AS (
+  SELECT * REPLACE ({sql.strip_sql('sensor_id')} AS sensor_id) FROM typed_readings
+  WHERE sensor_id IS NOT NULL AND date_time IS NOT NULL AND hourly_counts >= 0),
+newest AS (
+  SELECT *, date_trunc('hour', date_time) AS hour_start FROM valid
+  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY batch_id DESC, landed_at DESC, hourly_counts DESC,
+                             date_time DESC, sensor_id DESC, sensor_name DESC NULLS LAST) = 1),
+names AS (
+  SELECT sensor_id, sensor_name AS location FROM newest WHERE sensor_name IS NOT NULL GROUP BY sensor_id, sensor_name
+  QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY count(*) DESC, sensor_name) = 1),
+places AS (
+  SELECT sensor_id, min(latitude) AS latitude, min(longitude) AS longitude
+  FROM (SELECT {sql.strip_sql('sensor_id')} AS sensor_id, {sql.coordinate_sql('latitude')} AS latitude,
+               {sql.coordinate_sql('longitude')} AS longitude FROM sensor_catalogue)
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY sensor_id
+  HAVING min(latitude) = max(latitude) AND min(longitude) = max(longitude))
+SELECT sensor_id, hour_start, location, latitude, longitude, CAST(sum(hourly_counts) AS BIGINT) AS hourly_count
+FROM newest LEFT JOIN names USING (sensor_id) LEFT JOIN places USING (sensor_id)
+GROUP BY sensor_id, hour_start, location, latitude, longitude"""
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor's usual level changed most and lastingly."""
+    return A.level_shifts(_readings(spark, data_dir))
+
+
+LEVEL_SHIFTS_SQL = f"""{_TYPED},
+days AS (
+  SELECT sensor_id, CAST(date_time AS DATE) AS d, sum(hourly_counts) AS s,
+         count(DISTINCT date_trunc('hour', date_time)) AS n
+  FROM typed_readings WHERE sensor_id IS NOT NULL AND date_time IS NOT NULL AND hourly_counts IS NOT NULL GROUP BY ALL),
+parts AS (
+  SELECT sensor_id, a.d, sum(s) FILTER (b.d < a.d) / sum(n) FILTER (b.d < a.d) AS before_mean,
+         sum(s) FILTER (b.d >= a.d) / sum(n) FILTER (b.d >= a.d) AS after_mean,
+         sum(n) FILTER (b.d < a.d) AS n1, sum(n) FILTER (b.d >= a.d) AS n2
+  FROM (SELECT sensor_id, d FROM days) a JOIN days b USING (sensor_id) GROUP BY sensor_id, a.d
+  HAVING count(*) FILTER (b.d < a.d) >= 28 AND count(*) FILTER (b.d > a.d) >= 27)
+SELECT sensor_id, d AS shift_date, before_mean, after_mean,
+       CASE WHEN before_mean <> 0 THEN (after_mean - before_mean) / before_mean END AS change
+FROM parts QUALIFY row_number() OVER (PARTITION BY sensor_id
+  ORDER BY (after_mean - before_mean) * (after_mean - before_mean) * n1 * n2 DESC, d) = 1"""
+
+
 def day_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose weekday label disagrees with their reading time."""
     return Q.day_label_mismatch(_readings(spark, data_dir))

@@ -39,6 +39,9 @@ JOBS = {
     "coverage_gaps": (analytics.coverage_gaps, analytics.COVERAGE_GAPS_SQL),
     "zero_count_streaks": (analytics.zero_count_streaks, analytics.ZERO_COUNT_STREAKS_SQL),
     "stuck_sensor_runs": (analytics.stuck_sensor_runs, analytics.STUCK_SENSOR_RUNS_SQL),
+    "clean_hourly_counts": (analytics.clean_hourly_counts, analytics.CLEAN_HOURLY_COUNTS_SQL),
+    "level_shifts": (analytics.level_shifts, analytics.LEVEL_SHIFTS_SQL),
+    "feed_field_profile": (feeds.feed_field_profile, feeds.FEED_FIELD_PROFILE_SQL),
     "validate_readings": (analytics.validate_readings, analytics.VALIDATE_READINGS_SQL),
     "day_label_mismatch": (analytics.day_label_mismatch, analytics.DAY_LABEL_MISMATCH_SQL),
     "readings_before_installation": (analytics.readings_before_installation,
