@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small invented texts."""
 
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -251,3 +252,38 @@ def test_license_files_and_headers(spark):
     assert [found[i] for i in range(len(cases))] == list(cases.values())
     assert [found[100 + i] for i in range(len(texts))] == [found[200 + i] for i in range(len(texts))] == list(texts)
     assert not any(found[300 + i] for i in range(len(cases)))
+
+
+@pytest.mark.parametrize("part, stays", [
+    ('<h2 id="related-work">', True), ('<section id="social-effects">', True), ('<p class="notice-period">', True),
+    ('<h2 class="share-price">', True), ('<h2 id="comments">', True), ('<div class="share-buttons">', False),
+    ('<div id="comments">', False), ('<div class="post related_posts wide">', False), ('<div role=complementary>', False),
+    ('<section class="site-footer-links">', False)])
+def test_names_of_elements_inside_an_article(part, stays):
+    # Invented page: only names that say nothing else than "aside" remove an element.
+    tag = part[1:].split()[0]
+    page = f"<article><p>First words.</p>{part}These words.</{tag}><p>Last words.</p></article>"
+    assert html_text.main_text(page, {}) == "First words.\n" + "These words.\n" * stays + "Last words."
+
+
+@pytest.mark.parametrize("tag", ['<p title="5" tall">', "<p data-x=it's>", '<p title="a > b">', "<p title='a > b' x=\"'\">", "<p a = \"x>y\">"])
+def test_no_markup_reaches_the_text(tag):
+    assert html_text.main_text(f"<article>{tag}Quote text.</p><p>More.</p></article>", {}) == "Quote text.\nMore."
+
+
+@pytest.mark.parametrize("part", ["<a ", "<svg", "<svg>", "<button>x", "<!--", "<p title=\"", "<div>", "</p", "<textarea>", "< a"])
+def test_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    html_text.main_text("<p>Some words.</p>" + part * 100_000, {})
+    assert time.process_time() - start < 5
+
+
+def test_unclosed_elements_keep_the_text_behind_them():
+    assert html_text.main_text("<p>One.</p><button><p>Two.</p><svg><p>Three.</p>", {}) == "One.\nTwo.\nThree."
+
+
+def test_rare_tags_share_a_weight(spark):
+    page = "<odd-one>a</odd-one><odd-two>b</odd-two><article><p>text</p><p>more</p></article>"
+    pages = spark.createDataFrame([(page,)], "html string")
+    weights = html_text.fit_tag_weights(pages, max_tags=2)
+    assert set(weights) == {"", "/p", "p"} and weights[""] < 0
