@@ -50,9 +50,11 @@ def _with_lags(series: DataFrame) -> DataFrame:
     out = series.join(lagged, ["sensor_id", "h"], "left").withColumns({
         "has_1w": F.col("lag_1w").isNotNull().cast("double"),
         "lag_1w": F.coalesce(F.col("lag_1w").cast("double"), F.lit(0.0))})
-    window = (Window.partitionBy("sensor_id").orderBy("h")
-              .rangeBetween(-(LEVEL_WEEKS + 1) * WEEK_HOURS, -WEEK_HOURS))
-    return out.withColumn("level", F.coalesce(F.avg("value").over(window), F.lit(0.0)))
+    # The difference of two running sums: each hour is added once to either, however long the level's span is.
+    until = lambda hours: Window.partitionBy("sensor_id").orderBy("h").rangeBetween(Window.unboundedPreceding, -hours)
+    near, far = until(WEEK_HOURS), until((LEVEL_WEEKS + 1) * WEEK_HOURS + 1)
+    within = lambda f: F.coalesce(f("value").over(near), F.lit(0)) - F.coalesce(f("value").over(far), F.lit(0))
+    return out.withColumn("level", F.coalesce(within(F.sum) / F.nullif(within(F.count), F.lit(0)), F.lit(0.0)))
 
 
 def _calendar(series: DataFrame) -> DataFrame:
@@ -148,16 +150,17 @@ def same_hour_last_week(series: DataFrame, start: dt.datetime) -> DataFrame:
                     .alias("baseline")))
 
 
-def anomaly_flags(series: DataFrame, z_threshold: float = 6.0, min_history: int = 12) -> DataFrame:
+def anomaly_flags(series: DataFrame, z_threshold: float = 6.0, half_history: int = 12) -> DataFrame:
     """Flag hours whose value departs from the sensor's normal pattern.
 
     Normal is learned per sensor, weekday and hour as the median and the
     median absolute deviation (approximate quantile sketches, merged on the
     map side). An hour is flagged when its robust z-score
     |value - median| / (1.4826 x MAD) exceeds ``z_threshold``, or when a
-    sensor that normally counts people at that hour reports zero. A slot with
-    fewer than ``min_history`` observations is judged by the sensor's pattern at
-    that hour of any day, and failing that by all hours of the sensor.
+    sensor that normally counts people at that hour reports zero. The shorter the
+    history of a slot, the more the sensor's pattern at that hour of any day
+    counts, and behind it that of all its hours: ``half_history`` observations
+    make a pattern count half.
     """
     cal = _calendar(series)
     slots = F.array(F.struct("weekday", "hour"), F.struct(F.lit(-1.0).alias("weekday"), "hour"),
@@ -172,15 +175,22 @@ def anomaly_flags(series: DataFrame, z_threshold: float = 6.0, min_history: int
            .withColumn("abs_dev", F.abs(F.col("value") - F.col("median"))))
     mad = dev.groupBy("sensor_id", "weekday", "hour").agg(
         F.percentile_approx("abs_dev", 0.5, 1000).alias("mad"))
-    scored = (dev.join(mad, ["sensor_id", "weekday", "hour"])
-              .withColumn("scale", F.greatest(F.col("mad") * 1.4826, F.lit(1.0)))
-              .withColumn("score", F.col("abs_dev") / F.col("scale")))
-    kind = (F.when((F.col("value") == 0) & (F.col("median") >= 10), F.lit("unexpected_zero"))
+    patterns = dev.join(mad, ["sensor_id", "weekday", "hour"])
+    at = lambda width, column: F.max(F.when(F.col("width") == width, F.col(column).cast("double"))).alias(f"{column}{width}")
+    hours = patterns.groupBy("sensor_id", "hour_start", "value").agg(
+        *[at(width, column) for width in range(3) for column in ("median", "mad", "history")])
+
+    def blended(column: str) -> F.Column:
+        usual = F.col(f"{column}2")
+        for width in (1, 0):
+            part = F.col(f"history{width}") / (F.col(f"history{width}") + half_history)
+            usual = usual + part * (F.col(f"{column}{width}") - usual)
+        return usual
+
+    scored = hours.select("sensor_id", "hour_start", "value", blended("median").alias("expected"), blended("mad").alias("mad")).withColumn(
+        "score", F.abs(F.col("value") - F.col("expected")) / F.greatest(F.col("mad") * 1.4826, F.lit(1.0)))
+    kind = (F.when((F.col("value") == 0) & (F.col("expected") >= 10), F.lit("unexpected_zero"))
             .when(F.col("score") > z_threshold,
-                  F.when(F.col("value") > F.col("median"), F.lit("spike")).otherwise(F.lit("drop"))))
-    enough = (F.col("history") >= min_history) | (F.col("width") == 2)
-    facts = F.struct("width", "value", "median", "score", kind.alias("kind"))
-    judged = scored.where(enough).groupBy("sensor_id", "hour_start").agg(F.min(facts).alias("f"))
-    return (judged.select("sensor_id", "hour_start", "f.*").where(F.col("kind").isNotNull())
-            .select("sensor_id", "hour_start", "value", F.col("median").cast("double").alias("expected"),
-                    "score", "kind"))
+                  F.when(F.col("value") > F.col("expected"), F.lit("spike")).otherwise(F.lit("drop"))))
+    return (scored.withColumn("kind", kind).where(F.col("kind").isNotNull())
+            .select("sensor_id", "hour_start", "value", "expected", "score", "kind"))

@@ -41,3 +41,25 @@ def test_hotspots_cover_every_positioned_site(spark, data_root):
     clusters = models.hotspot_clusters(spark, f"{data_root}/sf0.001")
     assert clusters.count() == site_totals(staging).count()
     assert clusters.where(F.col("hotspot").isNull()).count() == 0
+
+
+def test_level_is_the_mean_of_four_weeks_that_ended_a_week_ago(spark):
+    # Invented series with gaps, and one hour far from the others.
+    values = {h: (7 * h) % 23 for h in range(0, 1500) if h % 5} | {90_000: 3}
+    rows = [("1", dt.datetime.fromtimestamp(3600 * h, dt.timezone.utc), v, h) for h, v in values.items()]
+    series = spark.createDataFrame(rows, "sensor_id string, hour_start timestamp, value bigint, h bigint")
+    for r in fc._with_lags(series).collect():
+        span = [values[h] for h in range(r.h - 840, r.h - 167) if h in values]
+        assert abs(r.level - (sum(span) / len(span) if span else 0)) < 1e-9
+
+
+def test_one_more_observation_hardly_moves_a_pattern(spark):
+    # Invented counts: a quiet slot among busy ones, with 11 to 13 weeks of history.
+    start = dt.datetime(2020, 1, 6)
+    expected = []
+    for weeks in (11, 12, 13):
+        rows = [("1", start + dt.timedelta(hours=168 * w + 24 * d), 5 if d == 0 else 1000, 168 * w + 24 * d) for w in range(weeks) for d in range(7)]
+        rows.append(("1", start + dt.timedelta(hours=168 * weeks), 100_000, 168 * weeks))
+        flagged = fc.anomaly_flags(spark.createDataFrame(rows, "sensor_id string, hour_start timestamp, value bigint, h bigint"))
+        expected.append(next(r.expected for r in flagged.collect() if r.value == 100_000))
+    assert max(expected) - min(expected) < 60
