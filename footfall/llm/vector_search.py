@@ -8,6 +8,8 @@ to be among the nearest. Survivors get their exact distance.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,6 +26,12 @@ def _matrix(column: pa.ChunkedArray | pa.Array, dtype=np.float32) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(column), -1)
 
 
+@lru_cache(maxsize=4)
+def _rotation(size: int) -> np.ndarray:
+    """A random rotation, the same in every task."""
+    return np.linalg.qr(np.random.default_rng(5).normal(size=(size, size)))[0]
+
+
 def _centres(sample: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     """k-means centres of a bounded sample."""
     rng = np.random.default_rng(11)
@@ -62,11 +70,12 @@ def _scan(query: np.ndarray, vectors: np.ndarray, wanted: int) -> np.ndarray:
     return alive
 
 
-def _search(rotation: np.ndarray, wanted: int):
+def _search(wanted: int):
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found = []
         if queries.num_rows and vectors.num_rows:
             own, ids = _matrix(vectors["vector"], np.float64), vectors["first_id"].to_numpy()
+            rotation = _rotation(own.shape[1])
             turned = (own @ rotation).astype(np.float32)
             asked, names = _matrix(queries["vector"], np.float64), queries["first_id"].to_numpy()
             for name, query, turned_query in zip(names, asked, (asked @ rotation).astype(np.float32)):
@@ -80,58 +89,68 @@ def _search(rotation: np.ndarray, wanted: int):
 
 
 def nearest_vectors(embeddings: DataFrame, query_ids, neighbours: int = 10, sample_rows: int = 20_000,
-                    max_lists: int = 1_024, probed_share: float = 0.7, shard_rows: int = 20_000) -> DataFrame:
+                    max_lists: int = 1_024, probed_share: float = 0.7, shard_rows: int = 20_000,
+                    query_rows: int = 20_000) -> DataFrame:
     """The nearest vectors of chosen rows by Euclidean distance: ``query_id, rank, vec_id, score``.
 
     ``query_ids`` is a condition on ``vec_id``. Equal vectors are searched once
     and share their result. Centres come from at most ``sample_rows`` vectors,
     every vector is indexed, and each query scans ``probed_share`` of the lists.
-    Large lists are split into shards. Ties go to the smaller ``vec_id``. Null
-    and zero vectors, those with null or non-finite components, and those whose
-    length is not the most common one take no part.
+    Vectors are compared with those of their own length, which have their own
+    lists. A task compares about ``shard_rows`` vectors of a list with about
+    ``query_rows`` queries, however large the list is and however many probe it.
+    Ties go to the smaller ``vec_id``. Null and zero vectors and those with null
+    or non-finite components take no part.
     """
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)) & ~F.isnan(v))
     valid = embeddings.filter(F.col("vec_id").isNotNull() & finite & F.exists(x, lambda v: v != 0)).select(
-        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"))
-    common = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    valid = valid.filter(F.size("vector") == (common["n"] if common else 0)).distinct()
+        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector")).distinct()
     order = Window.partitionBy("vector").orderBy("vec_id")
     distinct = stored(valid.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= neighbours + 1)
                       .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
                       .withColumn("first_id", F.get("ids", F.lit(0))), "vectors")
-    count = distinct.count()
-    schema = "query_id bigint, rank int, vec_id bigint, score double"
-    if not count:
-        return embeddings.sparkSession.createDataFrame([], schema)
-    sample = np.array([r["vector"] for r in distinct.orderBy(F.xxhash64("first_id"), "first_id")
-                       .limit(sample_rows).select("vector").collect()], np.float32)
-    lists = int(min(max_lists, len(sample), max(1, round(count ** 0.5))))
-    centres = _centres(sample, lists)
-    probes = max(1, min(lists, int(np.ceil(lists * probed_share)) + 2))
-    rotation = np.linalg.qr(np.random.default_rng(5).normal(size=(sample.shape[1],) * 2))[0]
-
-    def listed(count: int):
+    sizes = dict(distinct.groupBy(F.size("vector")).count().collect())  # one row per length
+    sampled = {}
+    for row in (distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(sample_rows).select("vector").collect()):
+        sampled.setdefault(len(row["vector"]), []).append(row["vector"])
+    # Lengths too rare for the sample have a single list and need no centre.
+    centres = {size: _centres(np.array(rows, np.float32), int(min(max_lists, len(rows), max(1, round(sizes[size] ** 0.5)))))
+               for size, rows in sampled.items()}
+
+    def listed(share: float):
         def run(batches):
             for batch in batches:
-                near = _nearest_lists(_matrix(batch["vector"]), centres, count)
-                rows = pa.array(np.repeat(np.arange(len(near)), count))
-                yield pa.RecordBatch.from_arrays([*batch.take(rows).columns, pa.array(near.reshape(-1))],
-                                                 names=["first_id", "vector", "list"])
+                lengths = batch["vector"].value_lengths().to_numpy()
+                for size in np.unique(lengths):
+                    part, near = batch.filter(pa.array(lengths == size)), np.zeros((int((lengths == size).sum()), 1), np.int64)
+                    if int(size) in centres:
+                        own = centres[int(size)]
+                        probes = min(len(own), int(np.ceil(len(own) * share)) + 2) if share else 1
+                        near = _nearest_lists(_matrix(part["vector"]), own, probes)
+                    rows = pa.array(np.repeat(np.arange(len(near)), near.shape[1]))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.take(rows).columns, pa.array(np.full(near.size, size, np.int32)), pa.array(near.reshape(-1))],
+                        names=["first_id", "vector", "size", "list"])
         return run
 
-    fields = "first_id bigint, vector array<float>, list bigint"
+    fields = "first_id bigint, vector array<float>, size int, list bigint"
     plain = distinct.select("first_id", F.col("vector").cast("array<float>").alias("vector"))
-    indexed = stored(plain.mapInArrow(listed(1), fields), "lists")
-    sizes = indexed.groupBy("list").count().collect()  # one row per list, at most ``max_lists``
-    shards = F.create_map(*[F.lit(x).cast("bigint") for r in sizes for x in (r["list"], -(-r["count"] // shard_rows))])
-    indexed = indexed.withColumn("shard", F.pmod(F.xxhash64("first_id"), shards[F.col("list")]))
+    indexed = stored(plain.mapInArrow(listed(0), fields), "lists")
     asked = valid.filter(query_ids).join(distinct.select("vector", "first_id"), "vector").select("vec_id", "first_id")
     asked = stored(asked, "queries")
-    probing = (plain.join(asked.select("first_id").distinct(), "first_id").mapInArrow(listed(probes), fields)
-               .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), shards[F.col("list")] - 1))))
-    near = (probing.groupBy("list", "shard").cogroup(indexed.groupBy("list", "shard"))
-            .applyInArrow(_search(rotation, neighbours + 1), "query bigint, first_id bigint, score double"))
+    searched = asked.select("first_id").distinct()
+    parts = max(1, -(-searched.count() // query_rows))
+    # One row per list: at most ``max_lists`` for each length.
+    shards = F.broadcast(indexed.groupBy("size", "list").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
+    indexed = (indexed.join(shards, ["size", "list"]).withColumn("shard", F.pmod(F.xxhash64("first_id"), "shards"))
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).drop("shards"))
+    probing = (plain.join(searched, "first_id").mapInArrow(listed(probed_share), fields).join(shards, ["size", "list"])
+               .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)))
+               .withColumn("part", F.pmod(F.xxhash64("first_id", F.lit("part")), F.lit(parts)).cast("int")).drop("shards"))
+    task = ["size", "list", "shard", "part"]
+    near = (probing.groupBy(*task).cogroup(indexed.groupBy(*task))
+            .applyInArrow(_search(neighbours + 1), "query bigint, first_id bigint, score double"))
     nearest = Window.partitionBy("query").orderBy("score", "first_id")
     near = near.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= neighbours + 1)
     spread = near.join(distinct.select("first_id", "ids"), "first_id").select(

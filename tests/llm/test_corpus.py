@@ -185,6 +185,21 @@ def test_nearest_vectors(spark):
     assert found[found.query_id == 100].sort_values("rank").vec_id.tolist() == list(range(50, 60))
 
 
+def test_nearest_vectors_of_each_length_in_many_tasks(spark):
+    points = {i: RANDOM.normal(size=(6, 9, 3)[i % 3 if i < 297 else 2]).astype(np.float32) for i in range(300)}
+    points |= {300: np.ones(4, np.float32)}  # alone with its length
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in points.items()], "vec_id bigint, embedding array<float>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 5 == 0, neighbours=4, sample_rows=200,
+                                          probed_share=1.0, shard_rows=10, query_rows=7).toPandas()
+    want = set()
+    for q in range(0, 300, 5):
+        own = [i for i, p in points.items() if len(p) == len(points[q]) and i != q]
+        gaps = {i: np.sqrt(((points[i].astype(float) - points[q]) ** 2).sum()) for i in own}
+        want |= {(q, rank + 1, i) for rank, i in enumerate(sorted(own, key=lambda i: (gaps[i], i))[:4])}
+    got = set(found[["query_id", "rank", "vec_id"]].itertuples(index=False, name=None))
+    assert len(found) == len(got) and len(got & want) >= 0.98 * len(want) and len(got) == len(want)
+
+
 def test_pages(spark):
     # Invented pages with everything that is not part of an article.
     page = ('<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy now</div>'
