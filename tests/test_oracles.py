@@ -64,6 +64,7 @@ JOBS = {
     "read_landed_json": (feeds.read_landed_json, feeds.READ_LANDED_JSON_SQL),
     "batch_row_counts": (feeds.batch_row_counts, feeds.BATCH_ROW_COUNTS_SQL),
     "fetch_requested_periods": (periods.fetch_requested_periods, periods.FETCH_REQUESTED_PERIODS_SQL),
+    "resume_after_stop": (periods.resume_after_stop, periods.RESUME_AFTER_STOP_SQL),
     "month_label": (periods.month_label, periods.MONTH_LABEL_SQL),
     "reporting_period": (periods.reporting_period, periods.REPORTING_PERIOD_SQL),
     "filter_year": (periods.filter_year, periods.FILTER_YEAR_SQL),
