@@ -47,9 +47,9 @@ def _term_counts(texts: list[str | None]) -> np.ndarray:
     pieces = [(i, t[at:at + _SLICE]) for i, t in enumerate(texts) if t for at in range(0, len(t), _SLICE)]
     for first, end in runs([len(p) for _, p in pieces], _SLICE):
         owners = np.array([i for i, _ in pieces[first:end]])
-        text = "\n".join(p for _, p in pieces[first:end])
+        text = "".join(p + "\n" for _, p in pieces[first:end])
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        row = np.repeat(np.arange(end - first), [len(p) + 1 for _, p in pieces[first:end]])[:len(codes)]
+        row = np.repeat(np.arange(end - first), [len(p) + 1 for _, p in pieces[first:end]])
         kinds = _KINDS[np.minimum(codes, len(_KINDS) - 1)]
         spaces = (kinds == ord(" ")) | (kinds == ord("\n"))
         words, starts, ends = word_hashes((codes & 0xFF).astype(np.uint8), spaces)
@@ -65,7 +65,8 @@ def _term_counts(texts: list[str | None]) -> np.ndarray:
         for k in range(_ORDER):
             h = (h ^ kinds[k:size + k]) * np.uint32(0x9E3779B1)
             h ^= h >> np.uint32(15)
-        cell = row[:size] * TERMS + (h & np.uint32(TERMS - 1))
+        whole = row[:size] == row[_ORDER - 1:]  # terms do not reach into the next text
+        cell = (row[:size] * TERMS + (h & np.uint32(TERMS - 1)))[whole]
         counts = np.bincount(cell, minlength=(end - first) * TERMS).reshape(-1, TERMS)
         np.add.at(out, owners, counts.astype(np.float32))
     return out
