@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b``. Every round merges each node into
     its smallest neighbour and keeps the edges between merged nodes, so star-
-    shaped groups of any size need one round and long chains a few.
+    shaped groups of any size need one round and long chains a few. Its tables
+    grow with the graph and are small as files only, so none is broadcast.
     """
     steps = []
     edges = edges.filter(F.col("a") != F.col("b")).select("a", "b")
@@ -22,13 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parents = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).withColumnRenamed("a", "id"),
                          "parents")
         steps.append(parents)
-        left, right = (parents.select(F.col("id").alias(c), F.col("root").alias(f"{c}_root")) for c in ("a", "b"))
+        left, right = (parents.select(F.col("id").alias(c), F.col("root").alias(f"{c}_root")).hint("merge") for c in ("a", "b"))
         edges = stored(edges.join(left, "a").join(right, "b").filter("a_root != b_root")
                        .select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct(), "edges")
         if edges.isEmpty():
             break
     found = steps[0]
     for later in steps[1:]:
-        found = (found.join(later.select(F.col("id").alias("root"), F.col("root").alias("next")), "root", "left")
+        found = (found.join(later.select(F.col("id").alias("root"), F.col("root").alias("next")).hint("merge"), "root", "left")
                  .select("id", F.coalesce("next", "root").alias("root")))
     return found

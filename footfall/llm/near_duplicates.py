@@ -170,25 +170,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, tol
     Texts without words, null ones included, are equal only to each other. Rows
     without an id are returned unlinked, and repeated rows are returned as often
     as they occur.
+
+    All intermediate tables grow with the documents. They compress well, so Spark
+    would take them for small and send them through its driver: their joins merge.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketches = stored(docs.mapInArrow(_sketch(words), "doc_id bigint, set_a bigint, set_b bigint, bands array<bigint>"),
                       "sketches")
     classes = stored(sketches.filter("doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("copy_of")),
                      "classes")
-    bands = (sketches.join(classes, ["set_a", "set_b"]).filter("doc_id = copy_of")
+    bands = (sketches.join(classes.hint("merge"), ["set_a", "set_b"]).filter("doc_id = copy_of")
              .select("doc_id", F.posexplode("bands").alias("band", "value")))
     buckets = (bands.groupBy("band", "value").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
                .filter("b < last").drop("last"))
     groups = connected_components(
-        bands.join(buckets, ["band", "value"]).filter("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct())
+        bands.join(buckets.hint("merge"), ["band", "value"]).filter("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct())
     links = stored(_links(docs, groups, words, threshold, tolerance), "links")
     joined = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("doc_id").agg(F.sum("links").alias("n_links")).withColumnRenamed("doc_id", "copy_of")
     # Each class gets its facts first. Only the last join sees all copies, and Spark can split it where it is skewed.
-    facts = (classes.join(joined.withColumnRenamed("id", "copy_of"), "copy_of", "left").join(counts, "copy_of", "left")
+    facts = (classes.join(joined.withColumnRenamed("id", "copy_of").hint("merge"), "copy_of", "left")
+             .join(counts.hint("merge"), "copy_of", "left")
              .select("set_a", "set_b", F.struct(F.coalesce("root", "copy_of").alias("class_id"), "copy_of", "n_links").alias("found")))
-    return (sketches.select("doc_id", "set_a", "set_b").join(facts, ["set_a", "set_b"], "left")
+    return (sketches.select("doc_id", "set_a", "set_b").join(facts.hint("merge"), ["set_a", "set_b"], "left")
             .withColumn("found", F.when(F.col("doc_id").isNotNull(), F.col("found")))
             .select("doc_id", "found.class_id", "found.copy_of", F.coalesce("found.n_links", F.lit(0)).cast("bigint").alias("n_links")))
 
@@ -203,14 +207,14 @@ def _links(docs: DataFrame, groups: DataFrame, words: int, threshold: float, tol
     groups = stored(groups, "groups")
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     cells = F.greatest(F.lit(1), F.ceil(F.lit(groups.count()) / 1000)).cast("bigint")
-    placed = groups.join(sizes, "root").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+    placed = groups.join(sizes.hint("merge"), "root").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     placed = placed.select(
         F.col("id").alias("doc_id"), "root", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"),
         F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("root"), cells))
         .otherwise(F.xxhash64("root", F.least("tile", "other"), F.greatest("tile", "other"))).alias("cell"))
-    texts = docs.join(groups.select(F.col("id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    return (texts.join(placed, "doc_id").groupBy("cell")
+    texts = docs.join(groups.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+    return (texts.join(placed.hint("merge"), "doc_id").groupBy("cell")
             .applyInArrow(_compare(words, threshold, tolerance), "doc_id bigint, links bigint, root bigint"))
 
 
@@ -220,4 +224,4 @@ def one_of_each(docs: DataFrame, **settings) -> DataFrame:
     Rows without an id stay. Of rows that repeat an id, all stay or none.
     """
     found = near_duplicates(docs, **settings).filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(found.hint("merge"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
