@@ -2,6 +2,7 @@
 with ANSI mode on and off."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,17 @@ def test_utc_calendar_parts(spark):
         assert row.h == int(dt.datetime(2021, 5, 2, 23, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_usual_texts_take_the_short_way(spark):
+    """Date-times and counts in their usual shape cost a fraction of what the general rules cost."""
+    def seconds(lead: str) -> float:
+        text = F.concat(F.lit(lead), F.lit("2020-01-"), F.lpad((F.col("id") % 28 + 1).cast("string"), 2, "0"), F.lit("T10:00:00.000"))
+        typed = spark.range(0, 600_000, 1, 4).select(parse_timestamp(text).alias("t")).agg(F.count("t"))
+        best = []
+        for _ in range(3):
+            began = time.perf_counter()
+            assert typed.first()[0] == 600_000
+            best.append(time.perf_counter() - began)
+        return min(best)
+    assert 2 * seconds("") < seconds(" ")
