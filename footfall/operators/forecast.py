@@ -165,20 +165,21 @@ def anomaly_flags(series: DataFrame, z_threshold: float = 6.0, half_history: int
     cal = _calendar(series)
     slots = F.array(F.struct("weekday", "hour"), F.struct(F.lit(-1.0).alias("weekday"), "hour"),
                     F.struct(F.lit(-1.0).alias("weekday"), F.lit(-1.0).alias("hour")))
-    levels = cal.select(
-        "sensor_id", "hour_start", "value", F.posexplode(slots).alias("width", "slot")).select(
-        "sensor_id", "hour_start", "value", "width", "slot.weekday", "slot.hour")
+    levels = cal.select("sensor_id", "value", F.explode(slots).alias("slot")).select(
+        "sensor_id", "value", "slot.weekday", "slot.hour")
     med = levels.groupBy("sensor_id", "weekday", "hour").agg(
         F.percentile_approx("value", 0.5, 1000).alias("median"),
         F.count(F.lit(1)).alias("history"))
-    dev = (levels.join(med, ["sensor_id", "weekday", "hour"])
-           .withColumn("abs_dev", F.abs(F.col("value") - F.col("median"))))
-    mad = dev.groupBy("sensor_id", "weekday", "hour").agg(
-        F.percentile_approx("abs_dev", 0.5, 1000).alias("mad"))
-    patterns = dev.join(mad, ["sensor_id", "weekday", "hour"])
-    at = lambda width, column: F.max(F.when(F.col("width") == width, F.col(column).cast("double"))).alias(f"{column}{width}")
-    hours = patterns.groupBy("sensor_id", "hour_start", "value").agg(
-        *[at(width, column) for width in range(3) for column in ("median", "mad", "history")])
+    mad = (levels.join(med, ["sensor_id", "weekday", "hour"])
+           .groupBy("sensor_id", "weekday", "hour").agg(
+               F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 1000).alias("mad")))
+    patterns = med.join(mad, ["sensor_id", "weekday", "hour"])
+    # The three patterns of a slot meet in one row, at most 168 per sensor, before the hours join them.
+    at = lambda width: [F.col(c).cast("double").alias(f"{c}{width}") for c in ("median", "mad", "history")]
+    usual = (patterns.where("weekday >= 0").select("sensor_id", "weekday", "hour", *at(0))
+             .join(patterns.where("weekday < 0 and hour >= 0").select("sensor_id", "hour", *at(1)), ["sensor_id", "hour"])
+             .join(patterns.where("hour < 0").select("sensor_id", *at(2)), "sensor_id"))
+    hours = cal.join(usual, ["sensor_id", "weekday", "hour"])
 
     def blended(column: str) -> F.Column:
         usual = F.col(f"{column}2")
