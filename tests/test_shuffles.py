@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.forecast import anomaly_flags
 from footfall.operators.quality import duplicate_deliveries
+from footfall.sources.months import differing_months, land_months
 
 
 def plan(df):
@@ -26,3 +27,11 @@ def test_hours_are_not_grouped_again_for_anomaly_flags(spark):
     series = spark.range(500).select(F.lit("7").alias("sensor_id"), F.timestamp_seconds(F.col("id") * 3600).alias("hour_start"),
                                      F.col("id").alias("h"), (F.col("id") % 24).alias("value"))
     assert not re.search(r"hashpartitioning\([^)]*hour_start", plan(anomaly_flags(series)))
+
+
+def test_landed_records_are_compared_by_fingerprints(spark, scratch):
+    records = lambda *rows: spark.createDataFrame(rows, "id string, year string, month string, day string, time string")
+    land_months(records(("1", "2021", "May", "x", None), ("2", "2021", "June", "x", "y")), scratch)
+    found = differing_months(spark, scratch, records(("1", "2021", "May", None, "x"), ("2", "2021", "June", "x", "y")))
+    assert [(r.month, r.missing_records, r.surplus_records) for r in found.collect()] == [("May", 1, 1)]
+    assert not re.search(r"hashpartitioning\([^)]*\b(id|day)#", plan(found))
