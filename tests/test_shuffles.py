@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from footfall.operators.current import merge_batches, read_current
 from footfall.operators.forecast import anomaly_flags
 from footfall.operators.quality import duplicate_deliveries
 from footfall.sources.months import differing_months, land_months
@@ -35,3 +36,11 @@ def test_landed_records_are_compared_by_fingerprints(spark, scratch):
     found = differing_months(spark, scratch, records(("1", "2021", "May", None, "x"), ("2", "2021", "June", "x", "y")))
     assert [(r.month, r.missing_records, r.surplus_records) for r in found.collect()] == [("May", 1, 1)]
     assert not re.search(r"hashpartitioning\([^)]*\b(id|day)#", plan(found))
+
+
+def test_a_table_of_one_part_is_read_as_it_is(spark, scratch):
+    batch = spark.createDataFrame([("1", 1, 5, "7"), ("1", 2, 6, "8")], "reading_id string, batch_id bigint, landed_at int, hourly_counts string")
+    merge_batches(spark, batch, scratch)
+    current = read_current(spark, scratch)
+    assert [r.hourly_counts for r in current.collect()] == ["8"]
+    assert "Exchange" not in plan(current)
