@@ -45,16 +45,20 @@ def hourly_series(readings: DataFrame) -> DataFrame:
     return hourly_values(readings).withColumn("h", _epoch_hour("hour_start"))
 
 
+def _week_before() -> F.Column:
+    """The sensor's value 168 hours earlier. A series has one value per hour at most."""
+    return F.max("value").over(Window.partitionBy("sensor_id").orderBy("h").rangeBetween(-WEEK_HOURS, -WEEK_HOURS))
+
+
 def _with_lags(series: DataFrame) -> DataFrame:
-    lagged = series.select("sensor_id", (F.col("h") + WEEK_HOURS).alias("h"), F.col("value").alias("lag_1w"))
-    out = series.join(lagged, ["sensor_id", "h"], "left").withColumns({
-        "has_1w": F.col("lag_1w").isNotNull().cast("double"),
-        "lag_1w": F.coalesce(F.col("lag_1w").cast("double"), F.lit(0.0))})
+    out = series.withColumn("lag_1w", _week_before())
     # The difference of two running sums: each hour is added once to either, however long the level's span is.
     until = lambda hours: Window.partitionBy("sensor_id").orderBy("h").rangeBetween(Window.unboundedPreceding, -hours)
     near, far = until(WEEK_HOURS), until((LEVEL_WEEKS + 1) * WEEK_HOURS + 1)
     within = lambda f: F.coalesce(f("value").over(near), F.lit(0)) - F.coalesce(f("value").over(far), F.lit(0))
-    return out.withColumn("level", F.coalesce(within(F.sum) / F.nullif(within(F.count), F.lit(0)), F.lit(0.0)))
+    return out.withColumn("level", F.coalesce(within(F.sum) / F.nullif(within(F.count), F.lit(0)), F.lit(0.0))).withColumns({
+        "has_1w": F.col("lag_1w").isNotNull().cast("double"),
+        "lag_1w": F.coalesce(F.col("lag_1w").cast("double"), F.lit(0.0))})
 
 
 def _calendar(series: DataFrame) -> DataFrame:
@@ -143,11 +147,10 @@ def predict(weights: DataFrame, feature_rows: DataFrame, start: dt.datetime,
 
 def same_hour_last_week(series: DataFrame, start: dt.datetime) -> DataFrame:
     """The baseline forecast: the value 168 hours earlier, 0 if none."""
-    start_h = int(start.replace(tzinfo=dt.timezone.utc).timestamp() // 3600)
-    lagged = series.select("sensor_id", (F.col("h") + WEEK_HOURS).alias("h"), F.col("value").alias("baseline"))
-    return (series.where(F.col("h") >= start_h).join(lagged, ["sensor_id", "h"], "left")
-            .select("sensor_id", "hour_start", F.coalesce(F.col("baseline").cast("double"), F.lit(0.0))
-                    .alias("baseline")))
+    start_h = _hour_index(start)
+    recent = series.where(F.col("h") >= start_h - WEEK_HOURS).withColumn("baseline", _week_before())
+    return recent.where(F.col("h") >= start_h).select(
+        "sensor_id", "hour_start", F.coalesce(F.col("baseline").cast("double"), F.lit(0.0)).alias("baseline"))
 
 
 def anomaly_flags(series: DataFrame, z_threshold: float = 6.0, half_history: int = 12) -> DataFrame:
