@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.current import merge_batches, read_current
 from footfall.operators.forecast import anomaly_flags
-from footfall.operators.quality import duplicate_deliveries
+from footfall.operators.quality import checked_readings, duplicate_deliveries
 from footfall.sources.months import differing_months, land_months
 
 
@@ -44,3 +44,11 @@ def test_a_table_of_one_part_is_read_as_it_is(spark, scratch):
     current = read_current(spark, scratch)
     assert [r.hourly_counts for r in current.collect()] == ["8"]
     assert "Exchange" not in plan(current)
+
+
+def test_checks_run_in_the_same_compiled_stage_as_typing(spark):
+    rows = [("1", None, "2021-05-03T08:00:00", "-1"), ("2", "7", "x", None), ("3", "7", "2021-05-03T08:00:00", "0")]
+    checked = checked_readings(spark.createDataFrame(rows, "reading_id string, sensor_id string, date_time string, hourly_counts string"))
+    assert {r.reading_id: r.reasons for r in checked.collect()} == {
+        "1": ["bad_count", "missing_sensor"], "2": ["bad_count", "bad_time"], "3": []}
+    assert all("*(" in step for step in plan(checked).splitlines() if "Project" in step)
