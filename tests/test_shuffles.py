@@ -1,12 +1,13 @@
 """Jobs over all readings move as little as their results need."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
 
+from footfall.operators import analytics, forecast
 from footfall.operators.current import merge_batches, read_current
-from footfall.operators.forecast import anomaly_flags
-from footfall.operators.quality import checked_readings, duplicate_deliveries
+from footfall.operators.quality import checked_readings, duplicate_deliveries, hours_of_names
 from footfall.sources.months import differing_months, land_months
 
 
@@ -27,7 +28,7 @@ def test_deliveries_travel_as_fingerprints(spark):
 def test_hours_are_not_grouped_again_for_anomaly_flags(spark):
     series = spark.range(500).select(F.lit("7").alias("sensor_id"), F.timestamp_seconds(F.col("id") * 3600).alias("hour_start"),
                                      F.col("id").alias("h"), (F.col("id") % 24).alias("value"))
-    assert not re.search(r"hashpartitioning\([^)]*hour_start", plan(anomaly_flags(series)))
+    assert not re.search(r"hashpartitioning\([^)]*hour_start", plan(forecast.anomaly_flags(series)))
 
 
 def test_landed_records_are_compared_by_fingerprints(spark, scratch):
@@ -52,3 +53,21 @@ def test_checks_run_in_the_same_compiled_stage_as_typing(spark):
     assert {r.reading_id: r.reasons for r in checked.collect()} == {
         "1": ["bad_count", "missing_sensor"], "2": ["bad_count", "bad_time"], "3": []}
     assert all("*(" in step for step in plan(checked).splitlines() if "Project" in step)
+
+
+READING = "reading_id string, sensor_id string, sensor_name string, date_time string, hourly_counts string, batch_id bigint, landed_at timestamp"
+
+
+def types_twice(job, spark):
+    """Whether a condition on typed text makes Spark type it once more."""
+    steps = plan(job(spark.createDataFrame([("1", "7", "Pier", "2021-05-03T08:00:00", "1", 1, None)], READING))).splitlines()
+    return any("Filter" in step and "RLIKE" in step for step in steps)
+
+
+def test_clean_hours_type_texts_once(spark):
+    assert not types_twice(lambda readings: hours_of_names(checked_readings(readings)), spark)
+
+
+def hourly(spark):
+    return spark.createDataFrame([("7", h, h) for h in (0, 1, 168, 170)], "sensor_id string, h bigint, value bigint").withColumn(
+        "hour_start", F.timestamp_seconds(F.col("h") * 3600))
