@@ -71,3 +71,9 @@ def test_clean_hours_type_texts_once(spark):
 def hourly(spark):
     return spark.createDataFrame([("7", h, h) for h in (0, 1, 168, 170)], "sensor_id string, h bigint, value bigint").withColumn(
         "hour_start", F.timestamp_seconds(F.col("h") * 3600))
+
+
+def test_features_look_back_without_a_join(spark):
+    rows = forecast._with_lags(hourly(spark))
+    assert [(r.h, r.lag_1w, r.has_1w) for r in rows.orderBy("h").collect()] == [(0, 0, 0), (1, 0, 0), (168, 0, 1), (170, 0, 0)]
+    assert "Join" not in plan(rows)
