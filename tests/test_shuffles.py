@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import analytics, forecast
@@ -77,3 +78,8 @@ def test_features_look_back_without_a_join(spark):
     rows = forecast._with_lags(hourly(spark))
     assert [(r.h, r.lag_1w, r.has_1w) for r in rows.orderBy("h").collect()] == [(0, 0, 0), (1, 0, 0), (168, 0, 1), (170, 0, 0)]
     assert "Join" not in plan(rows)
+
+
+@pytest.mark.parametrize("job", ["stuck_sensor_runs"])
+def test_hourly_jobs_type_texts_once(spark, job):
+    assert not types_twice(getattr(analytics, job), spark)
