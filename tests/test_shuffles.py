@@ -80,6 +80,12 @@ def test_features_look_back_without_a_join(spark):
     assert "Join" not in plan(rows)
 
 
+def test_the_baseline_looks_back_without_a_join(spark):
+    rows = forecast.same_hour_last_week(hourly(spark), dt.datetime(1970, 1, 1, 1))
+    assert sorted(r.baseline for r in rows.collect()) == [0, 0, 0]
+    assert "Join" not in plan(rows)
+
+
 @pytest.mark.parametrize("job", ["stuck_sensor_runs"])
 def test_hourly_jobs_type_texts_once(spark, job):
     assert not types_twice(getattr(analytics, job), spark)
