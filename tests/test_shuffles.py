@@ -89,3 +89,8 @@ def test_the_baseline_looks_back_without_a_join(spark):
 @pytest.mark.parametrize("job", ["stuck_sensor_runs"])
 def test_hourly_jobs_type_texts_once(spark, job):
     assert not types_twice(getattr(analytics, job), spark)
+
+
+def test_level_shifts_never_sum_up_all_later_days_again(spark):
+    readings = spark.createDataFrame([("1", "7", "Pier", "2021-05-03T08:00:00", "1", 1, None)], READING)
+    assert not re.search(r"currentrow\$\(\), unboundedfollowing", plan(analytics.level_shifts(readings)))
