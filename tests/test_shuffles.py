@@ -86,7 +86,7 @@ def test_the_baseline_looks_back_without_a_join(spark):
     assert "Join" not in plan(rows)
 
 
-@pytest.mark.parametrize("job", ["stuck_sensor_runs", "citywide_hourly_totals"])
+@pytest.mark.parametrize("job", ["stuck_sensor_runs", "citywide_hourly_totals", "coverage_gaps"])
 def test_hourly_jobs_type_texts_once(spark, job):
     assert not types_twice(getattr(analytics, job), spark)
 
