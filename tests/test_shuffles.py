@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import analytics, forecast
+from footfall.operators.cleaning import type_counts
 from footfall.operators.current import merge_batches, read_current
 from footfall.operators.quality import checked_readings, duplicate_deliveries, hours_of_names
 from footfall.sources.months import differing_months, land_months
@@ -94,3 +95,8 @@ def test_hourly_jobs_type_texts_once(spark, job):
 def test_level_shifts_never_sum_up_all_later_days_again(spark):
     readings = spark.createDataFrame([("1", "7", "Pier", "2021-05-03T08:00:00", "1", 1, None)], READING)
     assert not re.search(r"currentrow\$\(\), unboundedfollowing", plan(analytics.level_shifts(readings)))
+
+
+def test_usual_times_are_typed_without_looking_up_a_zone(spark):
+    readings = spark.createDataFrame([("1", "7", "Pier", "2021-05-03T08:00:00", "1", 1, None)], READING)
+    assert "concat(date_time" not in plan(type_counts(readings))
