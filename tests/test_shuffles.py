@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import analytics, forecast
-from footfall.operators.cleaning import type_counts
+from footfall.operators.cleaning import stage, type_counts
 from footfall.operators.current import merge_batches, read_current
 from footfall.operators.quality import checked_readings, duplicate_deliveries, hours_of_names
 from footfall.sources.months import differing_months, land_months
@@ -100,3 +100,11 @@ def test_level_shifts_never_sum_up_all_later_days_again(spark):
 def test_usual_times_are_typed_without_looking_up_a_zone(spark):
     readings = spark.createDataFrame([("1", "7", "Pier", "2021-05-03T08:00:00", "1", 1, None)], READING)
     assert "concat(date_time" not in plan(type_counts(readings))
+
+
+def test_enriched_readings_are_typed_without_looking_up_a_zone(spark):
+    readings = spark.createDataFrame([("1", "7", "Pier", "2021-05-03T08:00:00", "1", 1, None)], READING)
+    sensors = spark.createDataFrame([("7", "1.5", "2", None)], "sensor_id string, latitude string, longitude string, installation_date string")
+    staged = stage(readings, sensors)
+    assert [(r.date_time.hour, r.hourly_counts, r.latitude) for r in staged.collect()] == [(8, 1, 1.5)]
+    assert "concat(date_time" not in plan(staged)
