@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.operators import analytics, forecast
 from footfall.operators.cleaning import stage, type_counts
 from footfall.operators.current import merge_batches, read_current
-from footfall.operators.quality import checked_readings, duplicate_deliveries, hours_of_names
+from footfall.operators.quality import checked_readings, duplicate_deliveries, hourly_counts_of_sites, hours_of_names
 from footfall.sources.months import differing_months, land_months
 
 
@@ -70,6 +70,14 @@ def test_clean_hours_type_texts_once(spark):
     assert not types_twice(lambda readings: hours_of_names(checked_readings(readings)), spark)
 
 
+def test_clean_hours_are_added_up_once(spark):
+    rows = [(str(i), "7", name, f"2021-05-03T08:{i}0:00", "2", 1, None) for i, name in enumerate(["Pier", "Quay", "Quay"])]
+    valid = hours_of_names(checked_readings(spark.createDataFrame(rows, READING)))
+    sensors = spark.createDataFrame([("7", "1.5", "2")], "sensor_id string, latitude string, longitude string")
+    assert [(r.location, r.latitude, r.hourly_count) for r in hourly_counts_of_sites(valid, sensors).collect()] == [("Quay", 1.5, 6)]
+    assert not re.search(r"hashpartitioning\([^)]*sensor_id", plan(valid))
+
+
 def hourly(spark):
     return spark.createDataFrame([("7", h, h) for h in (0, 1, 168, 170)], "sensor_id string, h bigint, value bigint").withColumn(
         "hour_start", F.timestamp_seconds(F.col("h") * 3600))
